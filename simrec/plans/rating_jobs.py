@@ -9,6 +9,7 @@ from ..operators import evaluate as E
 from ..operators import ordering as O
 from ..operators import ratings as R
 from ..sources import tables
+from ..streaming.rating_streams import mark_late
 from . import inputs
 
 SAMPLE_FRACTION = 0.2
@@ -103,6 +104,15 @@ SELECT r.item_id, (SELECT size FROM n) AS size,
 FROM ratings r JOIN idx ON r.user_id = idx.user_id GROUP BY r.item_id
 """
 
+LATE_RATING_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT rating_id, user_id, item_id, rated_at, ingested_at FROM ratings),
+m AS (SELECT *, max(rated_at) OVER (ORDER BY ingested_at, rating_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r)
+SELECT rating_id, user_id, item_id, rated_at, ingested_at,
+       (epoch_us(prior) - epoch_us(rated_at)) / 1e6 AS behind_seconds
+FROM m WHERE prior IS NOT NULL AND epoch_us(prior) - epoch_us(rated_at) > 604800000000
+"""
+
 LOAD_KNOWN_PAIRS_SQL = """
 SELECT DISTINCT least(item_a, item_b) AS item_a, greatest(item_a, item_b) AS item_b
 FROM known_pairs WHERE item_a <> item_b
@@ -183,3 +193,17 @@ def item_binary_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.sort_array(F.collect_list(F.col("idx").cast("int"))).alias("indices")
     )
     return vectors.crossJoin(size).select("item_id", "size", "indices")
+
+
+def late_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings more than 7 days behind the latest rating time seen before them in arrival order."""
+    rows = tables.ratings(spark, folder, "rating_id", "user_id", "item_id", "rated_at", "ingested_at")
+    flagged = mark_late(rows.dropDuplicates(["rating_id"]), None)
+    return flagged.where(F.col("late")).select(
+        "rating_id",
+        "user_id",
+        "item_id",
+        "rated_at",
+        "ingested_at",
+        (F.col("behind_us") / F.lit(1_000_000.0)).alias("behind_seconds"),
+    )
