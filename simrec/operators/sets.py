@@ -20,10 +20,13 @@ item list, and no pair is emitted that the filters can rule out.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cf import co_rating_rows
+from .ratings import uniform_hash
 
 _EPS = 1e-9
 
@@ -79,11 +82,16 @@ def _prefix_length(measure: str, t: float, n):
     return n - F.ceil(F.lit(factor) * n - F.lit(_EPS)) + 1
 
 
-def similarity_join(members: DataFrame, measure: str, threshold: float) -> DataFrame:
+def similarity_join(
+    members: DataFrame, measure: str, threshold: float, groups: DataFrame | None = None
+) -> DataFrame:
     """All pairs a < b with similarity >= threshold, exactly.
 
     ``measure`` is ``"jaccard"`` (|A and B| / |A or B|) or ``"cosine"``
-    (|A and B| / sqrt(|A|*|B|)).  Returns (a, b, n_a, n_b, inter, similarity).
+    (|A and B| / sqrt(|A|*|B|)).  With ``groups`` (item_id plus group
+    columns, an item may be in several groups) only pairs that share a group
+    are considered; that is how a hashing scheme restricts the join.
+    Returns (a, b, n_a, n_b, inter, similarity).
     """
     if measure not in ("jaccard", "cosine"):
         raise ValueError(measure)
@@ -99,31 +107,52 @@ def similarity_join(members: DataFrame, measure: str, threshold: float) -> DataF
         .where(F.col("pos") < _prefix_length(measure, t, F.col("n")))
         .select("item_id", "user_id", "n", "pos")
     )
+    keys = ["user_id"]
+    if groups is not None:
+        extra = [c for c in groups.columns if c != "item_id"]
+        prefix = prefix.join(groups, "item_id")
+        keys = keys + extra
     left = prefix.select(
-        F.col("item_id").alias("a"), "user_id", F.col("n").alias("n_a"), F.col("pos").alias("pos_a")
+        F.col("item_id").alias("a"), *keys, F.col("n").alias("n_a"), F.col("pos").alias("pos_a")
     )
     right = prefix.select(
-        F.col("item_id").alias("b"), "user_id", F.col("n").alias("n_b"), F.col("pos").alias("pos_b")
+        F.col("item_id").alias("b"), *[F.col(k).alias(f"r_{k}") for k in keys], F.col("n").alias("n_b"), F.col("pos").alias("pos_b")
     )
     need = _min_overlap(measure, t, F.col("n_a"), F.col("n_b")) - F.lit(_EPS)
     reachable = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
-    if measure == "jaccard":
-        size_ok = (F.col("n_b") >= F.lit(t) * F.col("n_a") - _EPS) & (F.col("n_a") >= F.lit(t) * F.col("n_b") - _EPS)
-    else:
-        size_ok = (F.col("n_b") >= F.lit(t * t) * F.col("n_a") - _EPS) & (
-            F.col("n_a") >= F.lit(t * t) * F.col("n_b") - _EPS
-        )
-    cond = (
-        (left["user_id"] == right["user_id"])
-        & (F.col("a") < F.col("b"))
-        & size_ok
-        & (reachable >= need)
+    factor = t if measure == "jaccard" else t * t
+    size_ok = (F.col("n_b") >= F.lit(factor) * F.col("n_a") - _EPS) & (
+        F.col("n_a") >= F.lit(factor) * F.col("n_b") - _EPS
     )
+    same = None
+    for k in keys:
+        eq = F.col(k) == F.col(f"r_{k}")
+        same = eq if same is None else same & eq
+    cond = same & (F.col("a") < F.col("b")) & size_ok & (reachable >= need)
     candidates = left.join(right, cond).select("a", "b").distinct()
     inter = intersections(members, candidates)
     return score_pairs(inter, measure).where(F.col("similarity") >= F.lit(t))
 
 
+def sparse_sign_bits(members: DataFrame, bits: int, seed: int) -> DataFrame:
+    """(vid, bits) sign signatures of 0/1 rater vectors under Gaussian hyperplanes.
+
+    The hyperplane weight of user u in plane j is a standard normal value
+    drawn from a seeded hash of (u, j) (Box-Muller), so no plane table is
+    stored and any number of users works.  Projection j of an item is the
+    sum of its users' weights: one grouped aggregation with ``bits`` sums,
+    partially aggregated on the map side.
+    """
+    def weight(j: int):
+        u1 = F.lit(1.0) - uniform_hash(F.col("user_id"), seed * 1000 + 2 * j)
+        u2 = uniform_hash(F.col("user_id"), seed * 1000 + 2 * j + 1)
+        return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+    sums = members.groupBy("item_id").agg(*[F.sum(weight(j)).alias(f"p{j}") for j in range(bits)])
+    bit_chars = [F.when(F.col(f"p{j}") > 0, F.lit("1")).otherwise(F.lit("0")) for j in range(bits)]
+    return sums.select(F.col("item_id").alias("vid"), F.concat(*bit_chars).alias("bits"))
+
+
 def score_pairs(overlaps: DataFrame, measure: str) -> DataFrame:
     """Add ``similarity`` from (n_a, n_b, inter); 0 when a set is empty."""
     n_a, n_b, inter = F.col("n_a"), F.col("n_b"), F.col("inter")
