@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
 from .ratings import PAIR, center_ratings
 
 DEFAULT_FALLBACK = 4.0
@@ -111,7 +112,7 @@ def user_cf(train: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]
     |w| is 0.  Targets of users without training ratings give no row.
     Returns ``(predictions, weights)``.
     """
-    centered = center_ratings(train)
+    centered = materialize(center_ratings(train))
     tr = user_target_raters(centered, targets)
     pairs = _canonical(tr, "user_id", "other_user_id")
     w = user_pair_weights(centered, pairs)
@@ -226,6 +227,7 @@ def item_cf(
     ``fallback``.  A target gets a row exactly when its item has training
     ratings.  Returns ``predictions``, ``weights`` and ``neighbours``.
     """
+    train = materialize(train.select(*PAIR, "rating"))
     cand = item_candidates(train, targets)
     pairs = _canonical(cand, "item_id", "other_item_id")
     w = item_pair_weights(train, pairs, gate, gate_rows)
@@ -285,6 +287,7 @@ def item_cf_per_user(
     target of that user gets ``fallback``.  The gate reads ``gate_rows``,
     which may include held-out rows.
     """
+    train = materialize(train.select(*PAIR, "rating"))
     cand = item_candidates(train, targets)
     pairs = _canonical(cand, "item_id", "other_item_id")
     w = item_pair_weights(train, pairs, gate, gate_rows)

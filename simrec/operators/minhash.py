@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
 from .sets import intersections, score_pairs
 
 PRIME = 2147483647  # 2^31 - 1
@@ -88,6 +89,7 @@ def lsh_jaccard_join(
     ``1 - (1 - s^rows)^bands``.  Returns (a, b, n_a, n_b, inter, union_size,
     similarity).
     """
+    members = materialize(members.select("item_id", "user_id"))
     sigs = signatures(members, coefficients(bands * rows, seed))
     cands = candidate_pairs(band_buckets(sigs, bands, rows)).select("a", "b")
     scored = score_pairs(intersections(members, cands), "jaccard")

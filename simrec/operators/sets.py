@@ -25,6 +25,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
 from .cf import co_rating_rows
 from .ratings import uniform_hash
 
@@ -98,6 +99,7 @@ def similarity_join(
     t = float(threshold)
     if not 0 < t <= 1:
         raise ValueError("threshold must lie in (0, 1]")
+    members = materialize(members.select("item_id", "user_id"))
     sizes = set_sizes(members)
     freq = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
     ordered = members.join(freq, "user_id").join(sizes, "item_id")

@@ -70,6 +70,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for inputs that a job reads several times (training sets, rater
+    sets, placed vectors): later stages read the stored rows instead of
+    recomputing the lineage, and a lost executor does not send the job back
+    to the source tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for written results.
 
