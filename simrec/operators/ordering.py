@@ -21,12 +21,17 @@ from pyspark.sql import functions as F
 from ..sources.tables import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+ROWS_PER_RANGE = 2_000_000
 
 
 def _range_numbered(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions
+    if n is None:
+        # enough ranges that each sorts about ROWS_PER_RANGE rows, never fewer than the shuffle default
+        rows = df.count()
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE))
     numbered = (
         df.repartitionByRange(max(1, n), *order)
         .sortWithinPartitions(*order)

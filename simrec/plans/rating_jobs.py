@@ -192,7 +192,7 @@ def item_binary_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = pairs.join(index, "user_id").groupBy("item_id").agg(
         F.sort_array(F.collect_list(F.col("idx").cast("int"))).alias("indices")
     )
-    return vectors.crossJoin(size).select("item_id", "size", "indices")
+    return vectors.crossJoin(F.broadcast(size)).select("item_id", "size", "indices")
 
 
 def late_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
