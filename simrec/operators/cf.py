@@ -215,7 +215,7 @@ def item_cf(
     targets: DataFrame,
     neighbours: int = 5,
     gate: float = 0.5,
-    fallback: float = DEFAULT_FALLBACK,
+    fallback: float | str = DEFAULT_FALLBACK,
     gate_rows: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Item-based predictions over the best ``neighbours`` gated Pearson weights.
@@ -224,7 +224,8 @@ def item_cf(
     that share a training rater with i; the ``neighbours`` with the highest
     signed weight (ties by smaller j) are kept; score = sum(w*r_uj) /
     sum(|w|).  prediction = score when defined and non-zero, else
-    ``fallback``.  A target gets a row exactly when its item has training
+    ``fallback``: a constant, or ``"item_mean"`` for the item's mean
+    training rating.  A target gets a row exactly when its item has training
     ratings.  Returns ``predictions``, ``weights`` and ``neighbours``.
     """
     train = materialize(train.select(*PAIR, "rating"))
@@ -254,14 +255,13 @@ def item_cf(
     scores = top.groupBy(*PAIR).agg(
         F.sum(F.col("weight") * F.col("rating")).alias("num"), F.sum(F.abs("weight")).alias("den")
     )
-    known_items = train.select("item_id").distinct()
-    t = targets.select(*PAIR).distinct().join(known_items, "item_id", "left_semi")
+    item_means = train.groupBy("item_id").agg(F.avg("rating").alias("_item_mean"))
+    t = targets.select(*PAIR).distinct().join(item_means, "item_id")
     score = F.try_divide(F.col("num"), F.col("den"))
+    backup = F.col("_item_mean") if fallback == "item_mean" else F.lit(float(fallback))
     pred = t.join(scores, PAIR, "left").select(
         *PAIR,
-        F.when(F.col("den") > 0, F.when(score != 0, score).otherwise(F.lit(float(fallback))))
-        .otherwise(F.lit(float(fallback)))
-        .alias("prediction"),
+        F.when((F.col("den") > 0) & (score != 0), score).otherwise(backup).alias("prediction"),
     )
     needed = cand.select("item_id", "other_item_id").distinct()
     return {

@@ -268,14 +268,5 @@ def hamming_probe_top_k(spark: SparkSession, folder: str) -> DataFrame:
     c = valid_terms(spark, folder).select(
         F.col("vid").alias("cid"), H.packed_signature(F.col("vector"), planes).alias("value")
     )
-    radius = MJ.hamming_radius(HAMMING_BITS, THRESHOLD)
-    found = MJ.range_join(q, c, metric="hamming", radius=float(radius), keep="le", threshold=float(radius))
-    order = Window.partitionBy("qid").orderBy(F.col("score").asc(), F.col("cid").asc())
-    top = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_K)
-    return top.select(
-        F.col("qid").alias("probe_id"),
-        F.col("rank").cast("int"),
-        F.col("cid").alias("vec_id"),
-        F.col("score").cast("int").alias("hamming"),
-        F.cos(F.lit(3.141592653589793) * F.col("score") / F.lit(HAMMING_BITS)).alias("estimate"),
-    )
+    top = MJ.hamming_top_k(q, c, HAMMING_BITS, THRESHOLD, TOP_K, per="query")
+    return top.select(F.col("qid").alias("probe_id"), "rank", F.col("cid").alias("vec_id"), "hamming", "estimate")
