@@ -181,7 +181,9 @@ def known_pair_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
-    """300-entry min-hash signatures of each video's rater set (default seeded coefficients)."""
+    """300-entry min-hash signatures of each video's rater set (seeded coefficients, published)."""
+    run = tables.new_run_folder(spark, "item_minhash_signatures")
+    sinks.write_table(M.coefficients_table(spark, M.coefficients()), os.path.join(run, "coefficients"))
     return M.signatures(_members(spark, folder), M.coefficients())
 
 

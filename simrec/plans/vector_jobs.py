@@ -119,9 +119,16 @@ def validate_term_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("vec_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
+def _publish_planes(spark: SparkSession, job: str, planes) -> None:
+    """Write the hyperplanes a job used beside its results."""
+    run = tables.new_run_folder(spark, job)
+    sinks.write_table(H.planes_table(spark, planes), os.path.join(run, "planes"))
+
+
 def term_projections(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid word vectors projected on 20 seeded Gaussian hyperplanes."""
+    """Valid word vectors projected on 20 seeded Gaussian hyperplanes (published beside the result)."""
     planes = H.gaussian_planes(DIMENSIONS, SIGNATURE_BITS, PLANE_SEED)
+    _publish_planes(spark, "term_projections", planes)
     v = valid_terms(spark, folder)
     return v.select(F.col("vid").alias("vec_id"), H.projection(F.col("vector"), planes).alias("projection"))
 
@@ -262,6 +269,7 @@ def probe_lsh_quality(spark: SparkSession, folder: str) -> DataFrame:
 def hamming_probe_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Per probe, the 10 word vectors nearest in 500-bit signature space with estimated cosine >= 0.5."""
     planes = H.gaussian_planes(DIMENSIONS, HAMMING_BITS, PLANE_SEED + 500)
+    _publish_planes(spark, "hamming_probe_top_k", planes)
     q = valid_probes(spark, folder).select(
         F.col("vid").alias("qid"), H.packed_signature(F.col("vector"), planes).alias("value")
     )
