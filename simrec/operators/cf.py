@@ -113,7 +113,7 @@ def user_cf(train: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]
     Returns ``(predictions, weights)``.
     """
     centered = materialize(center_ratings(train))
-    tr = user_target_raters(centered, targets)
+    tr = materialize(user_target_raters(centered, targets))
     pairs = _canonical(tr, "user_id", "other_user_id")
     w = user_pair_weights(centered, pairs)
     directed = w.select(
@@ -229,7 +229,7 @@ def item_cf(
     ratings.  Returns ``predictions``, ``weights`` and ``neighbours``.
     """
     train = materialize(train.select(*PAIR, "rating"))
-    cand = item_candidates(train, targets)
+    cand = materialize(item_candidates(train, targets))
     pairs = _canonical(cand, "item_id", "other_item_id")
     w = item_pair_weights(train, pairs, gate, gate_rows)
     directed = w.select(

@@ -4,8 +4,8 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Each round is a grouped aggregation and a join over the current edge set;
 the edge set shrinks towards stars centred on each component's smallest
 node, and the loop stops when a round leaves it unchanged.  Every round is
-checkpointed to the shared checkpoint folder, so the lineage stays short and
-a lost executor only repeats the current round.
+written to the shared checkpoint folder, so the lineage stays short and a
+lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import checkpoint_dir
+from ..sources.tables import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -50,10 +50,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``edges`` has columns (u, v).  Nodes without edges do not appear.
     """
-    checkpoint_dir(edges.sparkSession)
-    current = _canonical(edges.select("u", "v")).checkpoint(eager=True)
+    current = materialize(_canonical(edges.select("u", "v")))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = materialize(_small_star(_large_star(current)))
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:

@@ -6,7 +6,7 @@ within each range, numbered locally, and the per-range counts (one row per
 range, a bounded table) are turned into offsets that are broadcast back.
 
 Range bounds are sampled, and a re-executed sample could draw other bounds,
-so the numbered rows are checkpointed to the shared checkpoint folder before
+so the numbered rows are written once to the shared checkpoint folder before
 they are used twice.  That also cuts the lineage, so a lost executor does not
 re-run the sort.
 """
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.tables import checkpoint_dir
+from ..sources.tables import checkpoint_dir, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 ROWS_PER_RANGE = 2_000_000
@@ -39,7 +39,7 @@ def _range_numbered(df: DataFrame, order: Sequence[Column | str], partitions: in
         .withColumn("_part", F.shiftright("_pos", _LOCAL_BITS))
         .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
-    return numbered.checkpoint(eager=True)
+    return materialize(numbered)
 
 
 def global_rank(

@@ -71,15 +71,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
+    """Compute ``df`` once, write it as Parquet in the shared checkpoint folder, read it back.
 
     Used for inputs that a job reads several times (training sets, rater
-    sets, placed vectors): later stages read the stored rows instead of
-    recomputing the lineage, and a lost executor does not send the job back
-    to the source tables.
+    sets, numbered rows): later stages scan the stored columns instead of
+    recomputing the lineage, a lost executor does not send the job back to
+    the source tables, and adaptive execution sees the real sizes.  The rows
+    are computed exactly once, so anything non-deterministic in them (row
+    numbers from a sampled range partitioning) is fixed by the write.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
