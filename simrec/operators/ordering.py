@@ -21,19 +21,17 @@ from pyspark.sql import functions as F
 from ..sources.tables import checkpoint_dir, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
-ROWS_PER_RANGE = 2_000_000
 
 
 def _range_numbered(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions
-    if n is None:
-        # enough ranges that each sorts about ROWS_PER_RANGE rows, never fewer than the shuffle default
-        rows = df.count()
-        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE))
+    # Without an explicit count the range shuffle uses spark.sql.shuffle.partitions and
+    # adaptive execution may merge neighbouring small ranges; merged ranges stay in
+    # order, and the ranks below are taken from the partitions as they run.
+    ranged = df.repartitionByRange(*order) if partitions is None else df.repartitionByRange(max(1, partitions), *order)
     numbered = (
-        df.repartitionByRange(max(1, n), *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_pos", _LOCAL_BITS))

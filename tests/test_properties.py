@@ -127,7 +127,7 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 16])
 def test_global_rank_is_layout_independent(spark, partitions):
     rng = np.random.default_rng(9)
     keys = rng.integers(0, 50, 500).tolist()
