@@ -200,7 +200,7 @@ def item_cf_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_based_cf_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Item-based predictions with the per-user neighbour ranking of the original program.
+    """Item-based predictions with neighbours ranked per user rather than per target.
 
     Neighbours compete per user across all of that user's targets, the score
     goes to the target of the last kept neighbour, and the Jaccard gate reads
