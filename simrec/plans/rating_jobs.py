@@ -113,6 +113,18 @@ SELECT rating_id, user_id, item_id, rated_at, ingested_at,
 FROM m WHERE prior IS NOT NULL AND epoch_us(prior) - epoch_us(rated_at) > 604800000000
 """
 
+# Rows kept by the daily stream: distinct events, not 7 days behind, with a rating.
+STREAM_DAILY_ITEM_RATINGS_SQL = """
+WITH r AS (SELECT DISTINCT rating_id, item_id, rating, rated_at, ingested_at FROM ratings),
+m AS (SELECT *, max(rated_at) OVER (ORDER BY ingested_at, rating_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r)
+SELECT item_id, (rated_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n, avg(rating) AS mean_rating
+FROM m
+WHERE rating IS NOT NULL
+  AND (prior IS NULL OR epoch_us(prior) - epoch_us(rated_at) <= 604800000000)
+GROUP BY 1, 2
+"""
+
 LOAD_KNOWN_PAIRS_SQL = """
 SELECT DISTINCT least(item_a, item_b) AS item_a, greatest(item_a, item_b) AS item_b
 FROM known_pairs WHERE item_a <> item_b

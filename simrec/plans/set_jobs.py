@@ -122,6 +122,12 @@ h AS (SELECT m.item_id, coef.k, min((coef.a * (m.user_id % 2147483647) + coef.b)
 SELECT item_id, list(v ORDER BY k) AS signature FROM h GROUP BY item_id
 """
 
+MINHASH_BAND_BUCKETS_SQL = f"""
+WITH s AS ({ITEM_MINHASH_SIGNATURES_SQL})
+SELECT item_id, g.band::INTEGER AS band, s.signature[g.band * 3 + 1 : g.band * 3 + 3] AS bucket
+FROM s CROSS JOIN (SELECT unnest(range(100)) AS band) g
+"""
+
 MINHASH_CANDIDATE_PAIRS_SQL = f"""
 WITH s AS ({ITEM_MINHASH_SIGNATURES_SQL}),
 b AS (SELECT item_id, g.band, s.signature[g.band * 3 + 1 : g.band * 3 + 3] AS bucket
@@ -132,6 +138,33 @@ GROUP BY 1, 2
 """
 
 
+MINHASH_JACCARD_ESTIMATES_SQL = f"""
+WITH c AS ({MINHASH_CANDIDATE_PAIRS_SQL}),
+s AS ({ITEM_MINHASH_SIGNATURES_SQL}),
+m AS (SELECT DISTINCT item_id, user_id FROM ratings),
+n AS (SELECT item_id, count(*) AS n FROM m GROUP BY item_id),
+i AS (SELECT c.item_a, c.item_b, count(*) AS inter
+      FROM c JOIN m x ON x.item_id = c.item_a JOIN m y ON y.item_id = c.item_b AND y.user_id = x.user_id
+      GROUP BY 1, 2)
+SELECT c.item_a, c.item_b,
+       len(list_filter(list_zip(sa.signature, sb.signature), lambda p: p[1] = p[2])) / 300 AS estimate,
+       coalesce(i.inter, 0) / (na.n + nb.n - coalesce(i.inter, 0)) AS jaccard
+FROM c JOIN s sa ON sa.item_id = c.item_a JOIN s sb ON sb.item_id = c.item_b
+     JOIN n na ON na.item_id = c.item_a JOIN n nb ON nb.item_id = c.item_b
+     LEFT JOIN i ON i.item_a = c.item_a AND i.item_b = c.item_b
+"""
+
+# Components of the Jaccard >= 0.5 graph, named by their smallest video.
+SIMILAR_ITEM_GROUPS_SQL = f"""
+WITH RECURSIVE p AS ({EXACT_ITEM_JACCARD_SQL}),
+e AS (SELECT item_a AS u, item_b AS v FROM p UNION SELECT item_b, item_a FROM p),
+walk(node, reach) AS (SELECT DISTINCT u, u FROM e
+                      UNION SELECT e.v, walk.reach FROM walk JOIN e ON e.u = walk.node),
+g AS (SELECT node AS item_id, min(reach) AS group_id FROM walk GROUP BY node)
+SELECT item_id, group_id, count(*) OVER (PARTITION BY group_id) AS size FROM g
+"""
+
+
 def exact_item_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """All video pairs whose rater sets have Jaccard index at least 0.5, exactly."""
     pairs = S.similarity_join(_members(spark, folder), "jaccard", THRESHOLD)

@@ -37,6 +37,9 @@ CASES = [
     (set_jobs.known_pair_diff, set_jobs.KNOWN_PAIR_DIFF_SQL),
     (set_jobs.item_minhash_signatures, set_jobs.ITEM_MINHASH_SIGNATURES_SQL),
     (set_jobs.minhash_candidate_pairs, set_jobs.MINHASH_CANDIDATE_PAIRS_SQL),
+    (set_jobs.minhash_band_buckets, set_jobs.MINHASH_BAND_BUCKETS_SQL),
+    (set_jobs.minhash_jaccard_estimates, set_jobs.MINHASH_JACCARD_ESTIMATES_SQL),
+    (set_jobs.similar_item_groups, set_jobs.SIMILAR_ITEM_GROUPS_SQL),
     (vector_jobs.validate_term_vectors, vector_jobs.VALIDATE_TERM_VECTORS_SQL),
     (vector_jobs.exact_term_pairs, vector_jobs.EXACT_TERM_PAIRS_SQL),
     (vector_jobs.exact_term_top_neighbours, vector_jobs.EXACT_TERM_TOP_NEIGHBOURS_SQL),
