@@ -91,3 +91,24 @@ def running_max_before(
 def dense_index(df: DataFrame, key: str, idx_col: str = "idx") -> DataFrame:
     """Number the distinct values of ``key`` 0..n-1 in ascending order."""
     return global_rank(df.select(key).distinct(), [F.col(key)], idx_col)
+
+
+def rank_within(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column | str],
+    rank_col: str = "pos",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``rank_col`` = 0-based position of each row within its ``group`` by ``order``.
+
+    Unlike a window partitioned by ``group``, this ranks through one range
+    partitioning on (group, order), so a group holding a large share of the
+    rows is spread over many ranges instead of one task; each group's first
+    global rank (one row per group) is subtracted afterwards.
+    """
+    ranked = global_rank(df, [F.col(group), *order], "_grank", partitions)
+    first = ranked.groupBy(group).agg(F.min("_grank").alias("_gfirst"))
+    return ranked.join(first, group).select(
+        *[c for c in df.columns], (F.col("_grank") - F.col("_gfirst")).alias(rank_col)
+    )

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
 from .cf import co_rating_rows
+from .ordering import rank_within
 from .ratings import uniform_hash
 
 _EPS = 1e-9
@@ -83,6 +84,26 @@ def _prefix_length(measure: str, t: float, n):
     return n - F.ceil(F.lit(factor) * n - F.lit(_EPS)) + 1
 
 
+HOT_SET_ROWS = 1_000_000
+
+
+def _positions(ordered: DataFrame) -> DataFrame:
+    """Add ``pos``: each user's place in its item, rarest first (ties by id).
+
+    Items up to ``HOT_SET_ROWS`` users are ranked by a window per item (one
+    sort inside one task, bounded by the limit); larger items go through a
+    distributed rank so no single task sorts them.
+    """
+    by_rarity = [F.col("f"), F.col("user_id")]
+    small = ordered.where(F.col("n") <= HOT_SET_ROWS)
+    in_set = Window.partitionBy("item_id").orderBy(*by_rarity)
+    out = small.withColumn("pos", (F.row_number().over(in_set) - 1).cast("bigint"))
+    if ordered.where(F.col("n") > HOT_SET_ROWS).limit(1).count() == 0:
+        return out
+    hot = rank_within(ordered.where(F.col("n") > HOT_SET_ROWS), "item_id", by_rarity, "pos")
+    return out.unionByName(hot)
+
+
 def similarity_join(
     members: DataFrame, measure: str, threshold: float, groups: DataFrame | None = None
 ) -> DataFrame:
@@ -103,11 +124,9 @@ def similarity_join(
     sizes = set_sizes(members)
     freq = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
     ordered = members.join(freq, "user_id").join(sizes, "item_id")
-    in_set = Window.partitionBy("item_id").orderBy("f", "user_id")
-    prefix = (
-        ordered.withColumn("pos", F.row_number().over(in_set) - 1)
-        .where(F.col("pos") < _prefix_length(measure, t, F.col("n")))
-        .select("item_id", "user_id", "n", "pos")
+    positioned = _positions(ordered)
+    prefix = positioned.where(F.col("pos") < _prefix_length(measure, t, F.col("n"))).select(
+        "item_id", "user_id", "n", "pos"
     )
     keys = ["user_id"]
     if groups is not None:

@@ -212,3 +212,13 @@ def test_vector_lines_are_parsed_or_quarantined(spark):
     assert {r["line_no"]: r["reason"] for r in bad.collect()} == {
         3: "term", 4: "length", 5: "value", 6: "value", 7: "value", 8: "value", 10: "length",
     }
+
+
+def test_hot_items_rank_like_small_items(spark, monkeypatch):
+    rows = [(1, u, 10 - u % 10, 50) for u in range(50)] + [(2, u, 3, 5) for u in range(5)]
+    df = spark.createDataFrame(rows, "item_id bigint, user_id bigint, f bigint, n bigint")
+    by_window = sorted(tuple(r) for r in S._positions(df).collect())
+    monkeypatch.setattr(S, "HOT_SET_ROWS", 10)
+    by_rank = sorted(tuple(r) for r in S._positions(df).collect())
+    assert by_window == by_rank
+    assert sorted(p for i, _, _, _, p in by_rank if i == 2) == [0, 1, 2, 3, 4]
