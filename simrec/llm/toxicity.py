@@ -1,7 +1,8 @@
 """Toxicity scores from a small convolutional text classifier.
 
-Words are hashed to embeddings, filters of several widths slide over them, and
-the strongest response of each filter in the whole text feeds a logistic
+Words are hashed to embeddings, each the sum of one for the word and one for
+every four letters in it, so that inflected and joined forms are known by their
+stem.  Filters of several widths slide over the words, and the strongest response of each filter in the whole text feeds a logistic
 output.  The network is trained in NumPy on a bounded sample of labelled texts.
 Decision thresholds differ by language, so scores are shifted per language
 until ``THRESHOLD`` is the best cut for each; the language is read from the
@@ -17,7 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,6 @@ BATCH_TEXTS = 64
 LEARNING_RATE = 0.02
 LONGEST_TRAINING_TEXT = 100_000  # bytes; scoring has no limit
 SLICE_ROWS = 500
-_EDGE = BUCKETS  # embedding of the places past the end of a text
 
 
 @dataclass(frozen=True)
@@ -48,24 +48,55 @@ class ToxicityModel:
     cuts: np.ndarray
 
 
-def _hashed(words: Words) -> np.ndarray:
-    """The embedding row of each distinct word, from its letters alone."""
-    texts = [w.strip(".,;:!?\"'()[]{}*%$#&|-") for w in words.vocabulary.to_pylist()]
-    return np.fromiter((xxhash.xxh32_intdigest(w) % BUCKETS for w in texts), np.int64, len(texts))
-
-
-def _pooled(model: ToxicityModel, rows: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple]:
+@dataclass(frozen=True)
+class Units:
+    """Embedding rows of distinct words: word i has the rows[starts[i]:starts[i + 1]]."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: pa.Array) -> Units:
+        joined = " ".join(["", *vocabulary.to_pylist()]) + "   "
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+        hashed = np.zeros(max(len(points) - 3, 0), np.uint64)
+        for k in range(4):
+            hashed = (hashed + points[k : k + len(hashed)]) * np.uint64(0x9E3779B97F4A7C15)
+            hashed ^= hashed >> np.uint64(29)
+        lengths = pc.utf8_length(vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
+        slots = np.cumsum(lengths + 1) - lengths - 1  # the space before each word
+        counts = np.maximum(lengths, 1)
+        ends = np.cumsum(counts)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(slots - ends + counts, counts)
+        rows = hashed[at]
+        if len(ends):
+            rows[ends - 1] = np.add.reduceat(rows, ends - counts) * np.uint64(0xD6E8FEB86659FD93)  # the whole word
+        return cls((rows >> np.uint64(40)).astype(np.int64) % BUCKETS, np.append(ends - counts, len(rows)))
+
+    def take(self, words: np.ndarray) -> Units:
+        counts = self.starts[words + 1] - self.starts[words]
+        ends = np.cumsum(counts)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[words] - ends + counts, counts)
+        return Units(self.rows[at], np.append(ends - counts, len(at)))
+
+    def vectors(self, embeddings: np.ndarray) -> np.ndarray:
+        """One vector per word, and a last one of zeros for the places past the end of a text."""
+        if len(self.starts) < 2:
+            return np.zeros((1, DIMENSIONS), np.float32)
+        return np.vstack([np.add.reduceat(embeddings[self.rows], self.starts[:-1], axis=0), np.zeros((1, DIMENSIONS), np.float32)])
+
+
+def _pooled(model: ToxicityModel, vectors: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple]:
     """Strongest response of every filter per text, and what training needs to find where it was.
 
-    ``rows`` are the embedding rows of the distinct words.  Every text is
+    ``vectors`` are those of the distinct words and of padding.  Every text is
     followed by ``max(WIDTHS) - 1`` places of padding and so is never empty.
     """
     gap = max(WIDTHS) - 1
     lengths = np.diff(offsets)
-    padded = np.full(len(codes) + gap * len(lengths), len(rows), np.int64)
+    padded = np.full(len(codes) + gap * len(lengths), len(vectors) - 1, np.int64)
     padded[np.arange(len(codes)) + gap * np.repeat(np.arange(len(lengths)), lengths)] = codes
     starts = offsets[:-1] - offsets[0] + gap * np.arange(len(lengths))
-    vectors = model.embeddings[np.append(rows, _EDGE)]
     tops, places = [], []
     for width, filters in zip(WIDTHS, model.filters, strict=True):
         n = len(padded) - width + 1
@@ -92,13 +123,12 @@ def _strongest(response: np.ndarray, top: np.ndarray, starts: np.ndarray, n: int
 def _train(texts: pa.Array, labels: np.ndarray, languages: LanguageModel, seed: int = 7) -> ToxicityModel:
     """Logistic loss, Adam steps; only the words under a filter's maximum get a gradient."""
     draw = np.random.default_rng(seed)
-    embeddings = draw.normal(0, 0.1, (BUCKETS + 1, DIMENSIONS)).astype(np.float32)
-    embeddings[_EDGE] = 0
+    embeddings = draw.normal(0, 0.03, (BUCKETS, DIMENSIONS)).astype(np.float32)
     filters = tuple(draw.normal(0, 0.5, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS)
     weights = draw.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32)
     model = ToxicityModel(embeddings, filters, weights, 0.0, languages, np.zeros(len(languages.languages) + 1))
     words = split_words(texts)
-    rows = _hashed(words)
+    units = Units.of(words.vocabulary)
     params = [embeddings, *filters, weights, np.zeros(1, np.float32)]
     first = [np.zeros_like(p) for p in params]
     second = [np.zeros_like(p) for p in params]
@@ -113,12 +143,13 @@ def _train(texts: pa.Array, labels: np.ndarray, languages: LanguageModel, seed:
             offsets = np.concatenate([[0], np.cumsum([words.offsets[i + 1] - words.offsets[i] for i in batch])])
             used, codes = np.unique(codes, return_inverse=True)
             model = replace(model, bias=float(params[-1][0]))
-            pooled, (padded, starts, places) = _pooled(model, rows[used], codes, offsets)
+            own_units = units.take(used)
+            vectors = own_units.vectors(embeddings)
+            pooled, (padded, starts, places) = _pooled(model, vectors, codes, offsets)
             error = (1 / (1 + np.exp(-_logits(model, pooled))) - labels[batch]) * balance[batch] / len(batch)
             grads = [np.zeros((len(used) + 1, DIMENSIONS), np.float32), *(np.zeros_like(f) for f in filters)]
             grads += [np.maximum(pooled, 0).T @ error + 1e-4 * weights, np.array([error.sum()])]
             back = error[:, None] * weights * (pooled > 0)
-            vectors = embeddings[np.append(rows[used], _EDGE)]
             for w, (width, (response, top, n)) in enumerate(zip(WIDTHS, places, strict=True)):
                 peak = _strongest(response, top, starts, n)
                 own = back[:, w * FILTERS : (w + 1) * FILTERS].astype(np.float32)
@@ -127,12 +158,13 @@ def _train(texts: pa.Array, labels: np.ndarray, languages: LanguageModel, seed:
                     grads[1 + w][k] = np.einsum("tf,tfd->df", own, vectors[at_word])
                     np.add.at(grads[0], at_word.ravel(), (own[:, :, None] * filters[w][k].T[None]).reshape(-1, DIMENSIONS))
             step += 1
-            touched = rows[used]
+            moved = np.flatnonzero(grads[0][:-1].any(axis=1))
+            parts = own_units.take(moved)
             for i, (p, g) in enumerate(zip(params, grads, strict=True)):
-                if i == 0:  # only the words of this batch move; words that share a bucket are added up
-                    where, inverse = np.unique(touched, return_inverse=True)
+                if i == 0:  # only the rows of words under a maximum move
+                    where, inverse = np.unique(parts.rows, return_inverse=True)
                     summed = np.zeros((len(where), DIMENSIONS), np.float32)
-                    np.add.at(summed, inverse, g[:-1])
+                    np.add.at(summed, inverse, np.repeat(g[moved], np.diff(parts.starts), axis=0))
                     g = summed
                 else:
                     where = slice(None)
@@ -146,7 +178,7 @@ def _train(texts: pa.Array, labels: np.ndarray, languages: LanguageModel, seed:
 def _score(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Logits and language indexes (the last index for texts without a known word)."""
     words = split_words(texts)
-    pooled, _ = _pooled(model, _hashed(words), words.codes, words.offsets)
+    pooled, _ = _pooled(model, Units.of(words.vocabulary).vectors(model.embeddings), words.codes, words.offsets)
     by_word, _ = word_scores(model.languages, words.vocabulary)
     sums = np.concatenate([np.zeros((1, by_word.shape[1])), np.cumsum(by_word[words.codes], axis=0, dtype=np.float64)])
     totals = sums[words.offsets[1:]] - sums[words.offsets[:-1]]
