@@ -78,8 +78,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of the held-out third."""
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
     held_out = fold("doc_id", 3) == 1
-    labelled = docs.where(~held_out).join(read_table(spark, folder, "labels", "doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.fit_toxicity(labelled), out="score")
+    labels = read_table(spark, folder, "labels", "doc_id", "toxic").where(~held_out)
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model, out="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 

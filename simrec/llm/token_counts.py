@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .encoding import SAFE_CUT, PieceEncoder, piece_encoder
+from .encoding import SAFE_CUT, PieceEncoder, piece_encoder, slices
 
 LEAF_PIECES = 48
 BORDER = 2  # characters on either side of a leaf border that decide whether it is one
@@ -35,11 +35,10 @@ class CountTree:
     sums: np.ndarray
 
     @classmethod
-    def of(cls, text: str, encoder: PieceEncoder) -> CountTree:
-        pieces = SAFE_CUT.split(text)
-        starts = np.arange(0, len(pieces), LEAF_PIECES)
-        chars = np.add.reduceat(np.fromiter(map(len, pieces), np.int32, len(pieces)), starts)
-        counts = np.add.reduceat(np.array(encoder.counts(pieces), np.int32), starts)
+    def of(cls, piece_chars: np.ndarray, piece_counts: np.ndarray) -> CountTree:
+        starts = np.arange(0, len(piece_chars), LEAF_PIECES)
+        chars = np.add.reduceat(piece_chars, starts)
+        counts = np.add.reduceat(piece_counts, starts)
         width = 1 << (len(counts) - 1).bit_length()
         sums = np.zeros(2 * width, np.int32)
         sums[width : width + len(counts)] = counts
@@ -86,7 +85,8 @@ def with_count_trees(docs: DataFrame, tokenizer_file: str, text: str = "text", o
     @F.arrow_udf(TREE)
     def build(texts: pa.Array) -> pa.Array:
         encoder = piece_encoder(tokenizer_file)
-        return pa.array([CountTree.of(t.as_py() or "", encoder).row() for t in texts], _TREE)
+        pieces = (p for at, n in slices(texts) for p in encoder.measured(texts.slice(at, n)))
+        return pa.array([CountTree.of(*p).row() for p in pieces], _TREE)
 
     return docs.withColumn(out, build(F.col(text)))
 
@@ -107,8 +107,8 @@ def apply_edits(
         encoder = piece_encoder(tokenizer_file)
         rows = []
         for text_, tree_, edits_ in zip(texts, trees, changes, strict=True):
-            now, old = text_.as_py() or "", tree_
-            counted = CountTree(*(np.array(old[c].values.to_numpy()) for c in ("chars", "sums")))
+            now = text_.as_py() or ""
+            counted = CountTree(*(np.array(tree_[c].values.to_numpy()) for c in ("chars", "sums")))
             encoded = 0
             # from the end, so that the places of earlier edits stay right
             for e in sorted(edits_.as_py() or [], key=lambda e: -e["start"]):

@@ -1,7 +1,8 @@
 """Token-id files for training: flat unsigned integers with 64-bit document offsets.
 
 Documents are range-partitioned by id and every partition writes one set of
-files: ``<name>.ids`` (flat little-endian unsigned 32-bit token ids),
+files: ``<name>.ids`` (flat little-endian unsigned token ids, of 16 bits each
+where the vocabulary fits and of 32 otherwise),
 ``<name>.offsets`` (unsigned 64-bit, documents + 1 values, counted within the
 file) and ``<name>.docs`` (signed 64-bit document ids).  The manifest, a Parquet table with one
 row per partition, names the files that count and gives the ids written before
@@ -29,7 +30,7 @@ from ..sources.tables import materialize
 from .encoding import piece_encoder, slices
 
 NULL_ID = -(1 << 63)  # stands for a null document id in the .docs file
-MANIFEST = "part long, name string, documents long, tokens long"
+MANIFEST = "part long, name string, kind string, documents long, tokens long"
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -44,8 +45,8 @@ def write_token_files(
     Documents are written in ascending order of ``key``, null first.  A null
     text is an empty document that holds ``end_id`` alone.  Rows that repeat a
     key are all written.  ``folder`` must be shared by all executors.  The
-    manifest has the columns part, name, documents, tokens and base (ids in
-    all files before).
+    manifest has the columns part, name, kind (NumPy type of the ids),
+    documents, tokens and base (ids in all files before).
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # equal keys are ordered by text, so that every run writes the same files
@@ -53,6 +54,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_file)
+        kind = "<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4"
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}"
         files, root = _open_folder(folder)
@@ -69,12 +71,12 @@ def write_token_files(
                 for at, n in slices(batch["text"]):
                     flat, lengths = encoder.encode(batch["text"].slice(at, n))
                     ends = np.cumsum(lengths)
-                    ids_out.write(np.insert(flat, ends, end_id).astype("<u4").tobytes())
+                    ids_out.write(np.insert(flat, ends, end_id).astype(kind).tobytes())
                     offsets_out.write((written + ends + np.arange(1, n + 1)).astype("<u8").tobytes())
                     written += int(ends[-1]) + n
                     documents += n
         if documents:
-            yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "documents": [documents], "tokens": [written]})
+            yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "kind": [kind], "documents": [documents], "tokens": [written]})
 
     manifest = materialize(ordered.mapInArrow(write, MANIFEST))
     # one row per partition
@@ -102,10 +104,10 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, offsets, docs = (
-                    _mapped(files, f"{root}/{row['name']}.{kind}", of) for kind, of in (("ids", "<u4"), ("offsets", "<u8"), ("docs", "<i8"))
+                    _mapped(files, f"{root}/{row['name']}.{kind}", of) for kind, of in (("ids", row["kind"]), ("offsets", "<u8"), ("docs", "<i8"))
                 )
                 offsets = offsets.astype(np.int64)
-                sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array(docs.astype(np.int64), pa.int64(), mask=np.asarray(docs == NULL_ID)),

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
 from .language import LanguageModel, Words, fit_languages, hashed_sample, split_words, word_scores
 
 THRESHOLD = 0.7
@@ -196,19 +197,23 @@ def _best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def fit_toxicity(
-    labelled: DataFrame, label: str = "toxic", text: str = "text", lang: str = "lang", key: str = "doc_id", sample_per_label: int = 4000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", lang: str = "lang", key: str = "doc_id", sample_per_label: int = 4000
 ) -> ToxicityModel:
     """Train on about ``sample_per_label`` texts of each label, of up to ``LONGEST_TRAINING_TEXT`` bytes.
 
-    A fifth of the sample is kept out of training to set the cut of each
-    language; one with fewer than ten toxic texts there takes the common cut.
-    ``lang`` only teaches what the languages look like.  Rows without a text
-    or a label are not used; without any, every score is below the threshold.
+    ``labels`` has a key and a label; its rows are sampled before they meet the
+    texts, so only the sampled texts move.  A fifth of the sample is kept out
+    of training to set the cut of each language; one with fewer than ten toxic
+    texts there takes the common cut.  ``lang`` only teaches what the languages
+    look like.  Rows without a text or a label are not used; without any,
+    every score is below the threshold.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull() & (F.octet_length(text) <= LONGEST_TRAINING_TEXT))
-    languages = fit_languages(labelled, text, lang, key, sample_per_language=500)
-    rows = hashed_sample(usable.select(key, text, label), label, key, sample_per_label)
-    sample = rows.select(text, F.col(label).cast("int").alias("label"), (F.pmod(F.xxhash64(F.lit("cut"), key), F.lit(5)) == 0).alias("kept"), F.xxhash64(key).alias("order"))
+    languages = fit_languages(docs, text, lang, key, sample_per_language=500)
+    known = labels.select(key, F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    # bounded by the sample size
+    picked = F.broadcast(materialize(hashed_sample(known, "label", key, sample_per_label)))
+    usable = docs.select(key, text).where(F.col(text).isNotNull() & (F.octet_length(text) <= LONGEST_TRAINING_TEXT))
+    sample = usable.join(picked, key).select(text, "label", (F.pmod(F.xxhash64(F.lit("cut"), key), F.lit(5)) == 0).alias("kept"), F.xxhash64(key).alias("order"))
     table = sample.toArrow().sort_by("order")
     labels, kept = table["label"].to_numpy(), table["kept"].to_numpy()
     texts = table[text].combine_chunks()
