@@ -44,7 +44,8 @@ def co_rating_rows(pairs: DataFrame, rows: DataFrame, key: str, member: str, val
     ``rows`` holds one row per (key, member) with ``values``.  Returns one row
     per (a, b, member) with each value for a (``<v>_a``) and b (``<v>_b``).
     """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # stored, so that the joins of a key with very many rows can be split
+    sizes = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     oriented = _oriented(pairs, sizes, key, "_n")
     small_rows = rows.select(
         F.col(key).alias("small"), F.col(member), *[F.col(v).alias(f"{v}_s") for v in values]

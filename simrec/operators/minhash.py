@@ -94,3 +94,27 @@ def lsh_jaccard_join(
     cands = candidate_pairs(band_buckets(sigs, bands, rows)).select("a", "b")
     scored = score_pairs(intersections(members, cands), "jaccard")
     return scored.where(F.col("similarity") >= F.lit(float(threshold)))
+
+
+COSINE_BANDS = 150
+COSINE_ROWS = 2
+
+
+def lsh_cosine_join(
+    members: DataFrame,
+    threshold: float = 0.5,
+    bands: int = COSINE_BANDS,
+    rows: int = COSINE_ROWS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Pairs with binary cosine of at least ``threshold`` by banded min-hash, verified exactly.
+
+    Sets with cosine c have a Jaccard index of at least ``c * c``, so with the
+    default bands a pair of cosine 0.5 is found with probability 0.9999,
+    whatever the number of items.  Returns (a, b, n_a, n_b, inter, similarity).
+    """
+    members = materialize(members.select("item_id", "user_id"))
+    sigs = signatures(members, coefficients(bands * rows, seed))
+    cands = candidate_pairs(band_buckets(sigs, bands, rows)).select("a", "b")
+    scored = score_pairs(intersections(members, cands), "cosine")
+    return scored.where(F.col("similarity") >= F.lit(float(threshold)))

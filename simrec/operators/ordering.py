@@ -108,7 +108,7 @@ def rank_within(
     global rank (one row per group) is subtracted afterwards.
     """
     ranked = global_rank(df, [F.col(group), *order], "_grank", partitions)
-    first = ranked.groupBy(group).agg(F.min("_grank").alias("_gfirst"))
+    first = materialize(ranked.groupBy(group).agg(F.min("_grank").alias("_gfirst")))
     return ranked.join(first, group).select(
         *[c for c in df.columns], (F.col("_grank") - F.col("_gfirst")).alias(rank_col)
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 PAIR = ["user_id", "item_id"]
 
 
@@ -82,9 +84,10 @@ def center_ratings(train: DataFrame) -> DataFrame:
     floating point, so a deviation that is zero stays exactly zero and
     correlation weights built from it do not pick up rounding noise.
     The mean comes from an aggregate joined back on the user, not from a
-    window, so a heavy user's rows stay spread over many tasks.
+    window, and is stored first, so a heavy user's rows can be spread over many
+    tasks.
     """
-    sums = user_sums(train)
+    sums = materialize(user_sums(train))
     return train.join(sums, "user_id").select(
         "user_id",
         "item_id",

@@ -20,15 +20,12 @@ item list, and no pair is emitted that the filters can rule out.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
 from .cf import co_rating_rows
 from .ordering import rank_within
-from .ratings import uniform_hash
 
 _EPS = 1e-9
 
@@ -84,26 +81,6 @@ def _prefix_length(measure: str, t: float, n):
     return n - F.ceil(F.lit(factor) * n - F.lit(_EPS)) + 1
 
 
-HOT_SET_ROWS = 1_000_000
-
-
-def _positions(ordered: DataFrame) -> DataFrame:
-    """Add ``pos``: each user's place in its item, rarest first (ties by id).
-
-    Items up to ``HOT_SET_ROWS`` users are ranked by a window per item (one
-    sort inside one task, bounded by the limit); larger items go through a
-    distributed rank so no single task sorts them.
-    """
-    by_rarity = [F.col("f"), F.col("user_id")]
-    small = ordered.where(F.col("n") <= HOT_SET_ROWS)
-    in_set = Window.partitionBy("item_id").orderBy(*by_rarity)
-    out = small.withColumn("pos", (F.row_number().over(in_set) - 1).cast("bigint"))
-    if ordered.where(F.col("n") > HOT_SET_ROWS).limit(1).count() == 0:
-        return out
-    hot = rank_within(ordered.where(F.col("n") > HOT_SET_ROWS), "item_id", by_rarity, "pos")
-    return out.unionByName(hot)
-
-
 def similarity_join(
     members: DataFrame, measure: str, threshold: float, groups: DataFrame | None = None
 ) -> DataFrame:
@@ -121,10 +98,12 @@ def similarity_join(
     if not 0 < t <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     members = materialize(members.select("item_id", "user_id"))
-    sizes = set_sizes(members)
-    freq = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
+    # both are stored before they are joined back, so that the rows of one large item or user can be split
+    sizes = materialize(set_sizes(members))
+    freq = materialize(members.groupBy("user_id").agg(F.count(F.lit(1)).alias("f")))
     ordered = members.join(freq, "user_id").join(sizes, "item_id")
-    positioned = _positions(ordered)
+    # each user's place in its item, rarest first
+    positioned = rank_within(ordered, "item_id", [F.col("f"), F.col("user_id")], "pos")
     prefix = positioned.where(F.col("pos") < _prefix_length(measure, t, F.col("n"))).select(
         "item_id", "user_id", "n", "pos"
     )
@@ -155,25 +134,6 @@ def similarity_join(
     return score_pairs(inter, measure).where(F.col("similarity") >= F.lit(t))
 
 
-def sparse_sign_bits(members: DataFrame, bits: int, seed: int) -> DataFrame:
-    """(vid, bits) sign signatures of 0/1 rater vectors under Gaussian hyperplanes.
-
-    The hyperplane weight of user u in plane j is a standard normal value
-    drawn from a seeded hash of (u, j) (Box-Muller), so no plane table is
-    stored and any number of users works.  Projection j of an item is the
-    sum of its users' weights: one grouped aggregation with ``bits`` sums,
-    partially aggregated on the map side.
-    """
-    def weight(j: int):
-        u1 = F.lit(1.0) - uniform_hash(F.col("user_id"), seed * 1000 + 2 * j)
-        u2 = uniform_hash(F.col("user_id"), seed * 1000 + 2 * j + 1)
-        return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-
-    sums = members.groupBy("item_id").agg(*[F.sum(weight(j)).alias(f"p{j}") for j in range(bits)])
-    bit_chars = [F.when(F.col(f"p{j}") > 0, F.lit("1")).otherwise(F.lit("0")) for j in range(bits)]
-    return sums.select(F.col("item_id").alias("vid"), F.concat(*bit_chars).alias("bits"))
-
-
 def score_pairs(overlaps: DataFrame, measure: str) -> DataFrame:
     """Add ``similarity`` from (n_a, n_b, inter); 0 when a set is empty."""
     n_a, n_b, inter = F.col("n_a"), F.col("n_b"), F.col("inter")

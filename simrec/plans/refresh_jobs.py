@@ -62,44 +62,50 @@ def _latest_manifest(spark: SparkSession, root: str) -> dict | None:
     if not fs.exists(base):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.getPath().getName().endswith(".json"))
-    if not names:
-        return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, names[-1]))
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = "\n".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-    return json.loads(text)
+    for name in reversed(names):
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, name))
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        try:
+            return json.loads(text)
+        except ValueError:  # left by a run that was stopped while it wrote
+            continue
+    return None
 
 
 def _publish(spark: SparkSession, root: str, manifest: dict) -> None:
     fs, _, jvm = _fs(spark, root)
     final = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "published", f"{manifest['version']}.json"))
-    if fs.exists(final):
-        return
-    out = fs.create(final, False)
+    # readers see the manifest under its own name only once it is complete
+    draft = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{manifest['version']}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, final) and not fs.exists(final):
+        raise RuntimeError(f"could not publish {final}")
 
 
 def refresh(spark: SparkSession, folder: str, root: str) -> dict:
     """Run (or resume) the refresh for the newest data in ``folder`` under ``root``."""
     log = tables.ratings(spark, folder, "rating_id", "user_id", "item_id", "rating", "rated_at", "ingested_at")
-    newest = log.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    version = f"v{newest if newest is not None else 0:020d}"
+    newest, events = log.agg(F.max(F.unix_micros("ingested_at")), F.count(F.lit(1))).first()
+    # late rows and new held-out ratings change the counts where they do not change the newest arrival
+    version = f"v{newest or 0:020d}-{events:015d}-{inputs.holdout(spark, folder).count():012d}"
     previous = _latest_manifest(spark, root)
     if previous is not None and previous["version"] == version:
         return previous
     version_root = os.path.join(root, "versions", version)
-    since = previous["through_us"] if previous is not None else None
 
     def upserted() -> DataFrame:
-        new_rows = log if since is None else log.where(F.unix_micros("ingested_at") > F.lit(int(since)))
         if previous is None:
-            return R.current_ratings(new_rows)
+            return R.current_ratings(log)
+        # by id, not by arrival time, so that rows which land late are not missed
+        new_rows = log.join(spark.read.parquet(previous["seen"]), "rating_id", "left_anti")
         old = spark.read.parquet(previous["tables"]["current_ratings"])
         return R.upsert_current(old.select(*CURRENT_COLUMNS), new_rows)
 
@@ -123,7 +129,8 @@ def refresh(spark: SparkSession, folder: str, root: str) -> dict:
     paths["item_cf_predictions"] = _step(
         spark, version_root, "item_cf_predictions", lambda: C.item_cf(train, hold)["predictions"]
     )
-    manifest = {"version": version, "through_us": newest, "tables": paths}
+    seen = _step(spark, version_root, "seen", lambda: log.select("rating_id").distinct())
+    manifest = {"version": version, "seen": seen, "tables": paths}
     _publish(spark, root, manifest)
     return _latest_manifest(spark, root) or manifest
 

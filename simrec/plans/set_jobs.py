@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluate as E
 from ..operators import graph as G
-from ..operators import lsh
 from ..operators import minhash as M
 from ..operators import sets as S
 from ..sources import sinks, tables
@@ -272,27 +271,14 @@ def similar_item_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Sign hashing of the 0/1 rater vectors: 20 bits, 20 permuted rounds, windows
-# of 200 items advancing by 100.
-COSINE_BITS = 20
-COSINE_ROUNDS = 20
-COSINE_WINDOW = 200
-COSINE_STEP = 100
-COSINE_SEED = 5
-
-
 def cosine_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs with binary cosine at least 0.5 found by sorted sign signatures, verified exactly."""
-    members = _members(spark, folder)
-    sig = S.sparse_sign_bits(members, COSINE_BITS, COSINE_SEED)
-    windows = lsh.signature_windows(sig, COSINE_BITS, COSINE_ROUNDS, COSINE_WINDOW, COSINE_STEP, COSINE_SEED)
-    groups = windows.select(F.col("vid").alias("item_id"), "round", "win")
-    pairs = S.similarity_join(members, "cosine", THRESHOLD, groups=groups)
+    """Pairs with binary cosine at least 0.5 found by banded min-hash (150 x 2), verified exactly."""
+    pairs = M.lsh_cosine_join(_members(spark, folder), THRESHOLD)
     return _as_items(pairs.select("a", "b", "similarity"))
 
 
 def cosine_similar_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Cosine-similar videos by signature search, written sorted, with precision and recall against known_pairs."""
+    """Cosine-similar videos by banded min-hash, written sorted, with precision and recall against known_pairs."""
     run = tables.new_run_folder(spark, "cosine_similar_items")
     path = sinks.write_pairs(cosine_similar_pairs(spark, folder), os.path.join(run, "pairs"))
     written = sinks.read_csv(spark, path, PAIR_SCHEMA)
@@ -302,7 +288,7 @@ def cosine_similar_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cosine_lsh_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Signature-search cosine pairs measured against the exact cosine join."""
+    """Min-hash cosine pairs measured against the exact cosine join."""
     found = cosine_similar_pairs(spark, folder).select("item_a", "item_b")
     truth = exact_item_cosine(spark, folder).select("item_a", "item_b")
     return E.precision_recall(found, truth, ["item_a", "item_b"])

@@ -62,7 +62,7 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_vectors(spark: SparkSession, path: str, sep: str = " ") -> DataFrame:
     """``label f1 ... fn`` lines without a header: (label string, vector array<double>)."""
-    tokens = F.split(F.col("value"), sep)
+    tokens = F.split(F.col("value"), rf"\Q{sep}\E")
     return spark.read.text(path).where(F.trim("value") != "").select(
         tokens[0].alias("label"),
         F.slice(tokens, 2, F.size(tokens) - 1).cast("array<double>").alias("vector"),

@@ -11,6 +11,11 @@ import duckdb
 import pandas as pd
 
 
+def scale_folder(name: str) -> str:
+    """A folder of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

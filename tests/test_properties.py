@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from simrec.operators.ordering import rank_within
 from simrec.operators import graph as G
 from simrec.operators import hyperplanes as H
 from simrec.operators import lsh
@@ -214,11 +215,9 @@ def test_vector_lines_are_parsed_or_quarantined(spark):
     }
 
 
-def test_hot_items_rank_like_small_items(spark, monkeypatch):
-    rows = [(1, u, 10 - u % 10, 50) for u in range(50)] + [(2, u, 3, 5) for u in range(5)]
-    df = spark.createDataFrame(rows, "item_id bigint, user_id bigint, f bigint, n bigint")
-    by_window = sorted(tuple(r) for r in S._positions(df).collect())
-    monkeypatch.setattr(S, "HOT_SET_ROWS", 10)
-    by_rank = sorted(tuple(r) for r in S._positions(df).collect())
-    assert by_window == by_rank
-    assert sorted(p for i, _, _, _, p in by_rank if i == 2) == [0, 1, 2, 3, 4]
+def test_members_rank_within_large_and_small_items(spark):
+    rows = [(1, u, 10 - u % 10) for u in range(50)] + [(2, u, 3) for u in range(5)]
+    df = spark.createDataFrame(rows, "item_id bigint, user_id bigint, f bigint")
+    got = sorted((r.item_id, r.pos, r.user_id) for r in rank_within(df, "item_id", ["f", "user_id"]).collect())
+    want = [(i, n, u) for i in (1, 2) for n, (_, u) in enumerate(sorted((f, u) for item, u, f in rows if item == i))]
+    assert got == want

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import scale_folder
-from oracle import assert_same, run_sql
+from oracle import assert_same, run_sql, scale_folder
 from simrec.plans import cf_jobs, ingest_jobs, rating_jobs, set_jobs, vector_jobs
 
 CASES = [
