@@ -26,12 +26,6 @@ TOP_K = 10
 SIGNATURE_BITS = 20
 BLOCK_SIZE = 200
 PLANE_SEED = 7
-# sorted-signature self-join: 20-bit signatures, permuted and sorted in each round
-SELF_JOIN_ROUNDS = 24
-SELF_JOIN_STEP = 100
-# query join: fresh 6-bit signatures per round, matched as whole buckets
-QUERY_BITS = 6
-QUERY_ROUNDS = 48
 HAMMING_BITS = 500
 SAMPLE_FRACTION = 0.3
 SAMPLE_SEED = 11
@@ -178,16 +172,8 @@ def sampled_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate self-join at 0.5 by sorted permuted 20-bit signatures, verified exactly."""
-    pairs = lsh.sorted_signature_self_join(
-        valid_terms(spark, folder).select("vid", "vector"),
-        THRESHOLD,
-        bits=SIGNATURE_BITS,
-        rounds=SELF_JOIN_ROUNDS,
-        window=BLOCK_SIZE,
-        step=SELF_JOIN_STEP,
-        seed=PLANE_SEED,
-    )
+    """Approximate self-join at 0.5 through rounds of fresh signatures, verified exactly."""
+    pairs = lsh.signature_self_join(valid_terms(spark, folder).select("vid", "vector"), THRESHOLD, seed=PLANE_SEED)
     return pairs.select(F.col("a").alias("vec_a"), F.col("b").alias("vec_b"), "similarity")
 
 
@@ -252,10 +238,10 @@ def exact_probe_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lsh_probe_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Probe-to-word matches at 0.5 through rounds of fresh 6-bit signatures, verified exactly."""
+    """Probe-to-word matches at 0.5 through rounds of fresh signatures, verified exactly."""
     q = valid_probes(spark, folder).select(F.col("vid").alias("qid"), "vector")
     c = valid_terms(spark, folder).select(F.col("vid").alias("cid"), "vector")
-    found = lsh.signature_query_join(q, c, THRESHOLD, bits=QUERY_BITS, rounds=QUERY_ROUNDS, seed=PLANE_SEED)
+    found = lsh.signature_query_join(q, c, THRESHOLD, seed=PLANE_SEED)
     return found.select(F.col("qid").alias("probe_id"), F.col("cid").alias("vec_id"), "similarity")
 
 

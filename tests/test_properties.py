@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,26 @@ def test_lsh_self_join_has_no_false_positives_and_good_recall(spark):
     assert len(got) >= 0.9 * len(want)
 
 
+@pytest.mark.parametrize("unrelated", [0, 3_600, 39_600])
+def test_signature_joins_keep_their_recall_as_the_table_grows(spark, unrelated):
+    rng = np.random.default_rng(15)
+    x = _clustered(rng, 400, 50, 40)
+    n = np.linalg.norm(x, axis=1)
+    cos = (x @ x.T) / np.outer(n, n)
+    want = {(i, j) for i in range(len(x)) for j in range(i + 1, len(x)) if cos[i, j] >= 0.5}
+    rows = np.vstack([x, rng.standard_normal((unrelated, x.shape[1]))])
+    df = spark.createDataFrame(pd.DataFrame({"vid": np.arange(len(rows)), "vector": rows.tolist()}))
+    got = {(r["a"], r["b"]) for r in lsh.signature_self_join(df, 0.5).where(f"b < {len(x)}").collect()}
+    assert got <= want
+    assert len(got) >= 0.9 * len(want)
+    queries = df.where("vid < 100").withColumnRenamed("vid", "qid")
+    found = lsh.signature_query_join(queries, df.withColumnRenamed("vid", "cid"), 0.5)
+    got = {(r["qid"], r["cid"]) for r in found.where(f"qid < cid and cid < {len(x)}").collect()}
+    want = {(i, j) for i, j in want if i < 100}
+    assert got <= want
+    assert len(got) >= 0.9 * len(want)
+
+
 def test_minhash_signatures_match_numpy(spark):
     rng = np.random.default_rng(6)
     rows = {(int(i), int(u)) for i, u in zip(rng.integers(0, 30, 400), rng.integers(1, 10**12, 400))}
