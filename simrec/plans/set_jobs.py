@@ -163,6 +163,8 @@ g AS (SELECT node AS item_id, min(reach) AS group_id FROM walk GROUP BY node)
 SELECT item_id, group_id, count(*) OVER (PARTITION BY group_id) AS size FROM g
 """
 
+SIMILAR_ITEM_GROUPS_COSINE_SQL = SIMILAR_ITEM_GROUPS_SQL.replace(EXACT_ITEM_JACCARD_SQL, EXACT_ITEM_COSINE_SQL)
+
 
 def exact_item_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """All video pairs whose rater sets have Jaccard index at least 0.5, exactly."""
@@ -261,16 +263,24 @@ def jaccard_lsh_quality(spark: SparkSession, folder: str) -> DataFrame:
     return E.precision_recall(found, truth, ["item_a", "item_b"])
 
 
-def similar_item_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters of videos linked by Jaccard at least 0.5, named by their smallest id."""
-    edges = exact_item_jaccard(spark, folder).select(F.col("item_a").alias("u"), F.col("item_b").alias("v"))
-    comp = G.connected_components(edges)
+def _groups(pairs: DataFrame) -> DataFrame:
+    comp = G.connected_components(pairs.select(F.col("item_a").alias("u"), F.col("item_b").alias("v")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("item_id"), F.col("component").alias("group_id"), "size"
     )
 
 
+def similar_item_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of videos linked by Jaccard at least 0.5, named by their smallest id."""
+    return _groups(exact_item_jaccard(spark, folder))
+
+
+def similar_item_groups_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of videos linked by binary cosine at least 0.5; each Jaccard cluster lies within one."""
+    return _groups(exact_item_cosine(spark, folder))
+
+
 def cosine_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with binary cosine at least 0.5 found by banded min-hash (150 x 2), verified exactly."""
     pairs = M.lsh_cosine_join(_members(spark, folder), THRESHOLD)

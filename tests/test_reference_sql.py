@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, run_sql, scale_folder
-from simrec.plans import cf_jobs, ingest_jobs, rating_jobs, set_jobs, vector_jobs
+from simrec.plans import cf_jobs, comparison_jobs, ingest_jobs, rating_jobs, set_jobs, vector_jobs
 
 CASES = [
     (rating_jobs.current_ratings, rating_jobs.CURRENT_RATINGS_SQL),
@@ -39,6 +39,7 @@ CASES = [
     (set_jobs.minhash_band_buckets, set_jobs.MINHASH_BAND_BUCKETS_SQL),
     (set_jobs.minhash_jaccard_estimates, set_jobs.MINHASH_JACCARD_ESTIMATES_SQL),
     (set_jobs.similar_item_groups, set_jobs.SIMILAR_ITEM_GROUPS_SQL),
+    (set_jobs.similar_item_groups_cosine, set_jobs.SIMILAR_ITEM_GROUPS_COSINE_SQL),
     (vector_jobs.validate_term_vectors, vector_jobs.VALIDATE_TERM_VECTORS_SQL),
     (vector_jobs.exact_term_pairs, vector_jobs.EXACT_TERM_PAIRS_SQL),
     (vector_jobs.exact_term_top_neighbours, vector_jobs.EXACT_TERM_TOP_NEIGHBOURS_SQL),
@@ -53,3 +54,12 @@ CASES = [
 def test_job_matches_reference_sql(spark, folder, job, sql):
     path = scale_folder(folder)
     assert_same(job(spark, path), run_sql(path, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_method_comparison_matches_reference_sql(spark, folder):
+    path = scale_folder(folder)
+    report = comparison_jobs.cf_method_comparison(spark, path)
+    row = report.first()
+    assert (row["model_based_rmse"] is None) == (row["common"] == 0)
+    assert_same(report.drop("model_based_rmse"), run_sql(path, comparison_jobs.CF_METHOD_COMPARISON_SQL))
