@@ -47,6 +47,12 @@ def signatures(members: DataFrame, coefs: list[tuple[int, int]]) -> DataFrame:
     return agg.select("item_id", F.array(*[F.col(f"h{k}") for k in range(len(coefs))]).alias("signature"))
 
 
+def merge_signatures(sigs: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
+    """One signature per item from signatures of parts of its raters: the smallest of each entry."""
+    mins = [F.min(F.get("signature", F.lit(k))).alias(f"h{k}") for k in range(num_hashes)]
+    return sigs.groupBy("item_id").agg(*mins).select("item_id", F.array(*[F.col(f"h{k}") for k in range(num_hashes)]).alias("signature"))
+
+
 def band_buckets(sigs: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """One row per (item_id, band): bucket = the band's ``rows`` signature entries."""
     slices = F.transform(

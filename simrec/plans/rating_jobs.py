@@ -9,7 +9,7 @@ from ..operators import evaluate as E
 from ..operators import ordering as O
 from ..operators import ratings as R
 from ..sources import tables
-from ..streaming.rating_streams import mark_late
+from ..streaming.rating_streams import late_rows, mark_late
 from . import inputs
 
 SAMPLE_FRACTION = 0.2
@@ -210,12 +210,4 @@ def item_binary_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def late_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings more than 7 days behind the latest rating time seen before them in arrival order."""
     rows = tables.ratings(spark, folder, "rating_id", "user_id", "item_id", "rated_at", "ingested_at")
-    flagged = mark_late(rows.dropDuplicates(["rating_id"]), None)
-    return flagged.where(F.col("late")).select(
-        "rating_id",
-        "user_id",
-        "item_id",
-        "rated_at",
-        "ingested_at",
-        (F.col("behind_us") / F.lit(1_000_000.0)).alias("behind_seconds"),
-    )
+    return late_rows(mark_late(rows.dropDuplicates(["rating_id"]), None))

@@ -1,9 +1,8 @@
 """Incremental jobs over the ratings log read as a stream.
 
 Each job is a Structured Streaming query with a checkpoint location (its
-saved progress and operator state) and a sink folder.  Sinks are append-only
-batch logs (:mod:`simrec.sources.batches`) or Spark's exactly-once file sink,
-so a query stopped at any point and restarted from its checkpoint neither
-loses nor re-applies rows.  A ``read_*`` function turns the sink into the
-current table.
+saved progress) and a sink folder, where every batch is merged into a keyed
+table (:mod:`simrec.sources.batches`).  A query stopped at any point and
+restarted from its checkpoint neither loses nor re-applies rows.  A ``read_*``
+function returns the table.
 """

@@ -1,40 +1,49 @@
-"""Streaming versions of current ratings, user statistics, min-hash signatures
-and daily item ratings.
+"""Streaming versions of current ratings, user statistics, min-hash signatures,
+daily item ratings and late rows.
 
 Sources are Parquet folders of the ratings log, landed in ``ingested_at``
-order; ``max_files`` bounds the files per micro-batch.  ``run_*`` functions
-process everything available and return (``availableNow`` trigger), which
-is also how a scheduled job resumes after a stop.
+order.  ``run_*`` functions process everything available and return
+(``availableNow`` trigger), which is also how a scheduled job resumes after a
+stop.  ``max_files`` bounds the files per micro-batch; without it, all new files
+form one batch.
+
+Every batch is merged into a keyed table in the sink folder, which its
+``read_*`` function returns at any time.  The merges are maxima, minima or
+"the latest batch wins", so a batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import minhash as M
+from ..operators import ratings as R
 from ..operators.ordering import running_max_before
-from ..operators.ratings import PAIR
 from ..sources import batches
+from ..sources.tables import materialize
 
 RATING_SCHEMA = (
     "rating_id bigint, user_id bigint, item_id bigint, rating double, "
     "rated_at timestamp, ingested_at timestamp, client string"
 )
 LATE_AFTER_SECONDS = 7 * 24 * 3600
+REDELIVERED_WITHIN = "1 day"  # how far the log may be out of ``ingested_at`` order
 _DAY_US = 86_400_000_000
 
 
-def rating_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    return spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
+def rating_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(RATING_SCHEMA)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    writer = stream.writeStream.outputMode("append").foreachBatch(on_batch)
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -43,95 +52,60 @@ def _run(writer, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ current ratings
 
-CURRENT_CHANGES_SCHEMA = "user_id bigint, item_id bigint, rating double, rated_at timestamp, rating_id bigint"
+CURRENT_SCHEMA = "user_id bigint, item_id bigint, rating double, rated_at timestamp, rating_id bigint"
 
 
-def run_current_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1) -> None:
-    """Keep the latest non-NULL rating per (user, item) in the state store.
+def run_current_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Merge each batch into the table of the latest non-NULL rating per (user, item)."""
 
-    Each micro-batch emits the keys it changed with their new winner; the
-    sink is a batch log, and since the winner is a maximum, reading the log
-    back is immune to replays.
-    """
-    s = rating_stream(spark, source, max_files).where(F.col("rating").isNotNull())
-    latest = s.groupBy(*PAIR).agg(F.max(F.struct("rated_at", "rating_id", "rating")).alias("w"))
-    out = latest.select(*PAIR, "w.rating", "w.rated_at", "w.rating_id")
-
-    def sink_batch(df: DataFrame, batch_id: int) -> None:
-        batches.write_batch(df, sink, batch_id)
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        batches.merge_batch(R.current_ratings(df), sink, batch_id, CURRENT_SCHEMA, R.current_ratings)
 
-    _run(out.writeStream.outputMode("update").foreachBatch(sink_batch), checkpoint)
+    _run(rating_stream(spark, source, max_files), on_batch, checkpoint)
 
 
 def read_current_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    """The keyed current-ratings table from the stream's batch log."""
-    log = batches.read_batches(spark, sink, CURRENT_CHANGES_SCHEMA)
-    best = F.max(F.struct("rated_at", "rating_id", "rating")).alias("w")
-    return log.groupBy(*PAIR).agg(best).select(*PAIR, "w.rating", "w.rated_at", "w.rating_id")
+    """The current-ratings table, one row per (user, item)."""
+    return R.current_ratings(batches.read_batches(spark, sink, CURRENT_SCHEMA))
 
 
 # ------------------------------------------------------------ user statistics
 
-_CHANGE_SCHEMA = "user_id long, item_id long, rating double, prev_rating double"
-_STATE_SCHEMA = "rated_us long, rating_id long, rating double"
-
-
-def _winner_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored = state.get if state.exists else None
-    best = stored
-    for pdf in frames:
-        if len(pdf) == 0:
-            continue
-        t = pdf["rated_us"].to_numpy()
-        r = pdf["rating_id"].to_numpy()
-        i = max(range(len(t)), key=lambda j: (t[j], r[j]))
-        cand = (int(t[i]), int(r[i]), float(pdf["rating"].to_numpy()[i]))
-        if best is None or cand[:2] > (best[0], best[1]):
-            best = cand
-    if best is not None and (stored is None or best[:2] != (stored[0], stored[1])):
-        state.update(best)
-        prev = stored[2] if stored is not None else None
-        yield pd.DataFrame({"user_id": [key[0]], "item_id": [key[1]], "rating": [best[2]], "prev_rating": [prev]})
-
-
-def run_user_rating_stats(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1) -> None:
-    """Per-user counts of each rating value, updated from current-rating changes.
-
-    A state per (user, item) keeps its winning rating; when a later rating
-    wins, the batch records +1 for the new value and -1 for the old one.
-    Each batch appends the summed changes per (user, value) to a batch log.
+STATS_SCHEMA = "user_id bigint, n bigint, mean_rating double, min_rating double, max_rating double"
+
+
+def _latest_stats(log: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("n", "mean_rating", "min_rating", "max_rating"), "batch_id").alias("s")
+    return log.groupBy("user_id").agg(newest).select("user_id", "s.*")
+
+
+def run_user_rating_stats(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Merge each batch into current ratings, then renew the statistics of the users it touched.
+
+    A batch scans the stored current ratings once, so large batches are cheaper
+    per row than small ones.
     """
-    s = rating_stream(spark, source, max_files).where(F.col("rating").isNotNull())
-    keyed = s.select(*PAIR, F.unix_micros("rated_at").alias("rated_us"), "rating_id", "rating")
-    changes = keyed.groupBy(*PAIR).applyInPandasWithState(
-        _winner_changes, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    current, stats = os.path.join(sink, "current"), os.path.join(sink, "stats")
 
-    def sink_batch(df: DataFrame, batch_id: int) -> None:
-        plus = df.select("user_id", F.col("rating").alias("value"), F.lit(1).alias("delta"))
-        minus = df.where(F.col("prev_rating").isNotNull()).select(
-            "user_id", F.col("prev_rating").alias("value"), F.lit(-1).alias("delta")
-        )
-        summed = plus.unionByName(minus).groupBy("user_id", "value").agg(F.sum("delta").cast("bigint").alias("delta"))
-        batches.write_batch(summed.where(F.col("delta") != 0), sink, batch_id)
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        changes = materialize(R.current_ratings(df))
+        batches.merge_batch(changes, current, batch_id, CURRENT_SCHEMA, R.current_ratings)
+        touched = changes.select("user_id").distinct()
+        theirs = read_current_ratings(df.sparkSession, current).join(touched, "user_id", "left_semi")
+        batches.merge_batch(R.rating_stats(theirs, "user_id"), stats, batch_id, STATS_SCHEMA, _latest_stats)
 
-    _run(changes.writeStream.outputMode("append").foreachBatch(sink_batch), checkpoint)
+    _run(rating_stream(spark, source, max_files), on_batch, checkpoint)
 
 
 def read_user_rating_stats(spark: SparkSession, sink: str) -> DataFrame:
-    """Per-user n, mean, min and max of current ratings from the change log."""
-    log = batches.read_batches(spark, sink, "user_id bigint, value double, delta bigint")
-    counts = log.groupBy("user_id", "value").agg(F.sum("delta").alias("c")).where(F.col("c") > 0)
-    return counts.groupBy("user_id").agg(
-        F.sum("c").cast("bigint").alias("n"),
-        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean_rating"),
-        F.min("value").alias("min_rating"),
-        F.max("value").alias("max_rating"),
-    )
+    """Per-user n, mean, min and max of current ratings."""
+    return _latest_stats(batches.read_batches(spark, os.path.join(sink, "stats"), STATS_SCHEMA))
 
 
 # ------------------------------------------------------------ min-hash signatures
 
+SIGNATURE_SCHEMA = "item_id bigint, signature array<bigint>"
+
 
 def run_item_minhash(
     spark: SparkSession,
@@ -139,36 +113,28 @@ def run_item_minhash(
     sink: str,
     checkpoint: str,
     coefs: list[tuple[int, int]] | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> None:
-    """Keep each item's min-hash signature in the state store as users arrive.
-
-    The state holds one running minimum per hash; each batch emits the full
-    signatures of the items it touched.  Entries only ever decrease.
-    """
+    """Merge each batch's signatures into the stored ones; entries only ever decrease."""
     coefs = coefs or M.coefficients()
-    s = rating_stream(spark, source, max_files).select("item_id", "user_id")
-    y = F.pmod(F.col("user_id"), F.lit(M.PRIME))
-    mins = [F.min(F.pmod(y * F.lit(a) + F.lit(b), F.lit(M.PRIME))).alias(f"h{k}") for k, (a, b) in enumerate(coefs)]
-    agg = s.groupBy("item_id").agg(*mins)
-    out = agg.select("item_id", F.array(*[F.col(f"h{k}") for k in range(len(coefs))]).alias("signature"))
 
-    def sink_batch(df: DataFrame, batch_id: int) -> None:
-        batches.write_batch(df, sink, batch_id)
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        signed = M.signatures(df.select("item_id", "user_id"), coefs)
+        batches.merge_batch(signed, sink, batch_id, SIGNATURE_SCHEMA, lambda log: M.merge_signatures(log, len(coefs)))
 
-    _run(out.writeStream.outputMode("update").foreachBatch(sink_batch), checkpoint)
+    _run(rating_stream(spark, source, max_files), on_batch, checkpoint)
 
 
-def read_item_minhash(spark: SparkSession, sink: str) -> DataFrame:
-    """Current signatures: the latest emitted signature of each item."""
-    log = batches.read_batches(spark, sink, "item_id bigint, signature array<bigint>")
-    return log.groupBy("item_id").agg(F.max_by("signature", "batch_id").alias("signature"))
+def read_item_minhash(spark: SparkSession, sink: str, num_hashes: int = M.NUM_HASHES) -> DataFrame:
+    """The signature table, one row per item."""
+    return M.merge_signatures(batches.read_batches(spark, sink, SIGNATURE_SCHEMA), num_hashes)
 
 
-# ------------------------------------------------------------ daily item ratings
+# ------------------------------------------------------------ late rows and daily item ratings
 
 _PARTIAL_SCHEMA = "item_id bigint, day date, n bigint, total double"
 _MARK_SCHEMA = "max_rated_us bigint"
+LATE_SCHEMA = "rating_id bigint, user_id bigint, item_id bigint, rated_at timestamp, ingested_at timestamp, behind_seconds double"
 
 
 def mark_late(rows: DataFrame, seen_max_us: int | None) -> DataFrame:
@@ -187,59 +153,87 @@ def mark_late(rows: DataFrame, seen_max_us: int | None) -> DataFrame:
     )
 
 
-def run_daily_item_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1) -> None:
+def late_rows(flagged: DataFrame) -> DataFrame:
+    """The late ones among rows from :func:`mark_late`, with how far they are behind."""
+    behind = (F.col("behind_us") / F.lit(1_000_000.0)).alias("behind_seconds")
+    return flagged.where("late").select("rating_id", "user_id", "item_id", "rated_at", "ingested_at", behind)
+
+
+def _once_delivered(stream: DataFrame) -> DataFrame:
+    """Without re-deliveries, which repeat ``ingested_at``, so that only recent ids are remembered."""
+    return stream.withWatermark("ingested_at", REDELIVERED_WITHIN).dropDuplicates(["rating_id", "ingested_at"])
+
+
+def _flag_batch(df: DataFrame, batch_id: int, marks: str) -> tuple[DataFrame, int | None, int | None]:
+    """The batch with late rows marked, and the largest ``rated_at`` seen before and after it.
+
+    That mark is stored per batch, so lateness does not depend on where batches start.
+    """
+    spark = df.sparkSession
+    rows = materialize(df)
+    before = batches.read_batch(spark, marks, batch_id - 1, _MARK_SCHEMA).first()[0] if batch_id else None
+    newest = rows.agg(F.max(F.unix_micros("rated_at"))).first()[0]
+    after = max((v for v in (before, newest) if v is not None), default=None)
+    batches.write_batch(spark.createDataFrame([(after,)], _MARK_SCHEMA), marks, batch_id)
+    return mark_late(rows, before), before, after
+
+
+def run_late_rating_rows(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Append the rows of each batch that are more than 7 days behind the latest rating seen before them."""
+    marks, late = os.path.join(sink, "marks"), os.path.join(sink, "late")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        flagged, _, _ = _flag_batch(df, batch_id, marks)
+        batches.write_batch(late_rows(flagged), late, batch_id)
+
+    _run(_once_delivered(rating_stream(spark, source, max_files)), on_batch, checkpoint)
+
+
+def read_late_rating_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """All late rows so far."""
+    return batches.read_batches(spark, os.path.join(sink, "late"), LATE_SCHEMA).drop("batch_id")
+
+
+def _summed(log: DataFrame) -> DataFrame:
+    return log.groupBy("item_id", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
+def run_daily_item_ratings(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> None:
     """Count and average ratings per (item, UTC day), dropping rows 7 days late.
 
-    Re-deliveries are dropped by the state store's de-duplication on
-    ``rating_id``.  Lateness is decided row by row against the largest
-    ``rated_at`` seen before it, carried across batches as a mark, so it does
-    not depend on where batches start.  Each batch appends partial counts per
-    window; a window is final once the mark is more than 7 days past its
-    day's end, and each final window is recorded once.
+    Each batch adds its counts to the table of windows.  A window is final once
+    the latest rating seen is more than 7 days past its day's end, and each
+    final window is recorded once.
     """
-    s = rating_stream(spark, source, max_files).dropDuplicates(["rating_id"])
-    partials = os.path.join(sink, "partials")
-    marks = os.path.join(sink, "marks")
-    final = os.path.join(sink, "final")
-
-    def sink_batch(df: DataFrame, batch_id: int) -> None:
-        before = batches.read_batches(spark, marks, _MARK_SCHEMA).where(F.col("batch_id") < batch_id)
-        prev = before.agg(F.max("max_rated_us")).first()[0]
-        flagged = mark_late(df, prev)
-        kept = flagged.where(~F.col("late") & F.col("rating").isNotNull())
-        day = F.date_from_unix_date(F.floor(F.col("rated_us") / F.lit(_DAY_US)).cast("int"))
-        part = kept.groupBy("item_id", day.alias("day")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("rating").alias("total")
-        )
-        batches.write_batch(part, partials, batch_id)
-        new = df.agg(F.max(F.unix_micros("rated_at")).alias("m")).first()["m"]
-        mark = max(v for v in (prev, new) if v is not None) if (prev is not None or new is not None) else None
-        batches.write_batch(spark.createDataFrame([(mark,)], _MARK_SCHEMA), marks, batch_id)
-        if mark is None:
+    partials, marks, final = (os.path.join(sink, name) for name in ("partials", "marks", "final"))
+
+    def closed_before(mark: int) -> int:
+        return (mark - LATE_AFTER_SECONDS * 1_000_000) // _DAY_US
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        flagged, before, after = _flag_batch(df, batch_id, marks)
+        day = F.date_from_unix_date(F.floor(F.col("rated_us") / F.lit(_DAY_US)).cast("int")).alias("day")
+        kept = flagged.where(~F.col("late") & F.col("rating").isNotNull()).select("item_id", day, F.lit(1).alias("n"), F.col("rating").alias("total"))
+        batches.merge_batch(_summed(kept), partials, batch_id, _PARTIAL_SCHEMA, _summed)
+        if after is None:
             return
-        # windows whose day ended more than 7 days before the mark are closed
-        closed_before = (mark - LATE_AFTER_SECONDS * 1_000_000) // _DAY_US
-        opened_before = None if prev is None else (prev - LATE_AFTER_SECONDS * 1_000_000) // _DAY_US
-        log = batches.read_batches(spark, partials, _PARTIAL_SCHEMA).where(F.col("batch_id") <= batch_id)
-        unix_day = F.unix_date("day")
-        closing = log.where(unix_day < F.lit(int(closed_before)))
-        if opened_before is not None:
-            closing = closing.where(unix_day >= F.lit(int(opened_before)))
-        done = closing.groupBy("item_id", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        batches.write_batch(done, final, batch_id)
+        closing = batches.read_batches(df.sparkSession, partials, _PARTIAL_SCHEMA).where(F.unix_date("day") < F.lit(closed_before(after)))
+        if before is not None:
+            closing = closing.where(F.unix_date("day") >= F.lit(closed_before(before)))
+        batches.write_batch(_summed(closing), final, batch_id)
+
+    _run(_once_delivered(rating_stream(spark, source, max_files)), on_batch, checkpoint)
 
-    _run(s.writeStream.outputMode("append").foreachBatch(sink_batch), checkpoint)
+
+def _with_means(windows: DataFrame) -> DataFrame:
+    return windows.select("item_id", "day", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
 
 
 def read_daily_item_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    """All windows once the whole stream has arrived (closed and still open)."""
-    log = batches.read_batches(spark, os.path.join(sink, "partials"), _PARTIAL_SCHEMA)
-    agg = log.groupBy("item_id", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    return agg.select("item_id", "day", F.col("n").cast("bigint"), (F.col("total") / F.col("n")).alias("mean_rating"))
+    """All windows so far, closed and still open."""
+    return _with_means(_summed(batches.read_batches(spark, os.path.join(sink, "partials"), _PARTIAL_SCHEMA)))
 
 
 def read_closed_windows(spark: SparkSession, sink: str) -> DataFrame:
-    """Windows emitted as final while the stream ran."""
-    log = batches.read_batches(spark, os.path.join(sink, "final"), _PARTIAL_SCHEMA)
-    return log.select("item_id", "day", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
-
+    """Windows recorded as final."""
+    return _with_means(batches.read_batches(spark, os.path.join(sink, "final"), _PARTIAL_SCHEMA))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from simrec.operators import minhash as M
 from simrec.operators import ratings as R
 from simrec.operators import sets as S
+from simrec.sources import batches
 from simrec.streaming import rating_streams as RS
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -50,12 +51,12 @@ def folders():
 def _two_runs(spark, folders, run):
     rows = _log()
     _land(spark, folders["log"], rows[:4], "part-000")
-    run(spark, os.path.join(folders["log"], "*"), folders["sink"], folders["checkpoint"])
+    run(spark, os.path.join(folders["log"], "*"), folders["sink"], folders["checkpoint"], max_files=1)
     _land(spark, folders["log"], rows[4:6], "part-001")
     _land(spark, folders["log"], rows[6:], "part-002")
-    run(spark, os.path.join(folders["log"], "*"), folders["sink"], folders["checkpoint"])
+    run(spark, os.path.join(folders["log"], "*"), folders["sink"], folders["checkpoint"], max_files=1)
     # a third run with nothing new changes nothing
-    run(spark, os.path.join(folders["log"], "*"), folders["sink"], folders["checkpoint"])
+    run(spark, os.path.join(folders["log"], "*"), folders["sink"], folders["checkpoint"], max_files=1)
     return spark.createDataFrame(rows, RS.RATING_SCHEMA)
 
 
@@ -98,3 +99,25 @@ def test_stream_daily_item_ratings(spark, folders):
     assert _rows(got, cols) == _rows(want, cols)
     late = {r["rating_id"] for r in flagged.where("late").collect()}
     assert late == {6}
+    # the last rating seen is of hour 410, so days that ended by hour 242 are closed
+    closed = _rows(RS.read_closed_windows(spark, folders["sink"]), cols)
+    assert closed == [r for r in _rows(want, cols) if r[1] < dt.date(2024, 1, 11)]
+
+
+def test_stream_late_rating_rows(spark, folders):
+    _two_runs(spark, folders, RS.run_late_rating_rows)
+    got = RS.read_late_rating_rows(spark, folders["sink"])
+    assert _rows(got, ["rating_id", "behind_seconds"]) == [(6, 298 * 3600.0)]
+
+
+def test_folded_table_equals_all_changes(spark, folders):
+    batch = spark.createDataFrame(_log(), RS.RATING_SCHEMA)
+    for n in range(5):
+        part = R.current_ratings(batch.where(F.col("rating_id") % 5 == n))
+        batches.merge_batch(part, folders["sink"], n, RS.CURRENT_SCHEMA, R.current_ratings, fold_every=2)
+    paths = batches.committed_paths(spark, folders["sink"])
+    assert [p.split("/")[-2] for p in paths] == ["folded_to=3", "batch_id=4"]
+    # a batch that is written again after its fold changes nothing
+    batches.write_batch(R.current_ratings(batch.where("rating_id % 5 = 3")), folders["sink"], 3)
+    cols = ["user_id", "item_id", "rating", "rating_id"]
+    assert _rows(RS.read_current_ratings(spark, folders["sink"]), cols) == _rows(R.current_ratings(batch), cols)
