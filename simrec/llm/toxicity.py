@@ -35,6 +35,8 @@ BATCH_TEXTS = 64
 LEARNING_RATE = 0.02
 LONGEST_TRAINING_TEXT = 100_000  # bytes; scoring has no limit
 SLICE_ROWS = 500
+BINS_PER_LOGIT = 32  # how finely scores are counted to set the cuts
+FEWEST_TOXIC = 10  # a language with fewer toxic texts to measure takes the common cut
 
 
 @dataclass(frozen=True)
@@ -186,14 +188,59 @@ def _score(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     return _logits(model, pooled), np.where(totals.any(axis=1), totals.argmax(axis=1), len(model.languages.languages))
 
 
-def _best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap that gives the best F1."""
-    order = np.argsort(-logits)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
+def _score_slices(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``_score`` for any number of texts, a bounded number at a time."""
+    parts = [_score(model, texts.slice(at, SLICE_ROWS)) for at in range(0, len(texts), SLICE_ROWS)]
+    logits, language = zip((np.empty(0), np.empty(0, np.int64)), *parts, strict=True)
+    return np.concatenate(logits), np.concatenate(language)
+
+
+def _best_cut(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    """The middle of the gap between score bins that gives the best F1; 0 without toxic texts."""
+    if not labels.any():
+        return 0.0
+    falling, at = np.unique(-bins, return_inverse=True)
+    hits = np.cumsum(np.bincount(at, weights=weights * labels))
+    f1 = 2 * hits / (np.cumsum(np.bincount(at, weights=weights)) + hits[-1])
     best = int(f1.argmax())
-    below = logits[order[best + 1]] if best + 1 < len(order) else logits[order[best]] - 1
-    return float(logits[order[best]] + below) / 2
+    lowest = -falling[best]
+    below = 1 - falling[best + 1] if best + 1 < len(falling) else lowest - BINS_PER_LOGIT
+    return float(lowest + below) / 2 / BINS_PER_LOGIT
+
+
+def _with_cuts(model: ToxicityModel, docs: DataFrame, known: DataFrame, trained: DataFrame, trained_labels: np.ndarray, text: str, key: str) -> ToxicityModel:
+    """Set the cut of each language on all labelled texts that the network was not trained on.
+
+    Texts are scored where they are stored, and only their score bins meet the
+    labels.  Training takes a larger share of the rarer label, so what is left
+    of each label is weighted to stand for all of it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<language:int,bin:int>")
+    def place(texts: pa.Array) -> pa.Array:
+        logits, language = _score_slices(shared.value, texts)
+        bins = np.floor(logits * BINS_PER_LOGIT).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(language.astype(np.int32)), pa.array(bins)], ["language", "bin"])
+
+    short = F.octet_length(text) <= LONGEST_TRAINING_TEXT
+    placed = docs.where(F.col(text).isNotNull()).select(key, short.alias("short"), place(F.col(text)).alias("at"))
+    own, used = placed.join(known, key).alias("own"), trained.alias("used")
+    same = (F.col(f"own.{key}") == F.col(f"used.{key}")) & (F.col("own.label") == F.col("used.label")) & F.col("own.short")
+    unseen = own.join(F.broadcast(used), same, "left_anti")
+    counts = unseen.groupBy("at.language", "at.bin", "label", "short").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    language, bins, labels, n = (counts[c].to_numpy() for c in ("language", "bin", "label", "n"))
+    weights = n.astype(np.float64)
+    for value in (0, 1):
+        left = counts["short"].to_numpy(bool) & (labels == value)
+        weights[left] *= 1 + (trained_labels == value).sum() / max(n[left].sum(), 1)
+    common = _best_cut(bins, labels, weights)
+    cuts = []
+    for i in range(len(model.languages.languages)):
+        of = language == i
+        enough = n[of & (labels == 1)].sum() >= FEWEST_TOXIC
+        cuts.append(_best_cut(bins[of], labels[of], weights[of]) if enough else common)
+    return replace(model, cuts=np.array([*cuts, common]))
 
 
 def fit_toxicity(
@@ -202,30 +249,27 @@ def fit_toxicity(
     """Train on about ``sample_per_label`` texts of each label, of up to ``LONGEST_TRAINING_TEXT`` bytes.
 
     ``labels`` has a key and a label; its rows are sampled before they meet the
-    texts, so only the sampled texts move.  A fifth of the sample is kept out
-    of training to set the cut of each language; one with fewer than ten toxic
-    texts there takes the common cut.  ``lang`` only teaches what the languages
-    look like.  Rows without a text or a label are not used; without any,
-    every score is below the threshold.
+    texts, so only the sampled texts move.  A fifth of them is kept out of
+    training.  The cut of each language is set on these and on all labelled
+    texts outside the sample, of any length; a language with fewer than
+    ``FEWEST_TOXIC`` toxic texts there takes the common cut.  ``lang`` only
+    teaches what the languages look like.  Rows without a text or a label are
+    not used; without any, every score is below the threshold.
     """
     languages = fit_languages(docs, text, lang, key, sample_per_language=500)
     known = labels.select(key, F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    kept_out = F.pmod(F.xxhash64(F.lit("cut"), key), F.lit(5)) == 0
     # bounded by the sample size
-    picked = F.broadcast(materialize(hashed_sample(known, "label", key, sample_per_label)))
+    picked = materialize(hashed_sample(known, "label", key, sample_per_label).where(~kept_out).select(key, "label"))
     usable = docs.select(key, text).where(F.col(text).isNotNull() & (F.octet_length(text) <= LONGEST_TRAINING_TEXT))
-    sample = usable.join(picked, key).select(text, "label", (F.pmod(F.xxhash64(F.lit("cut"), key), F.lit(5)) == 0).alias("kept"), F.xxhash64(key).alias("order"))
+    sample = usable.join(F.broadcast(picked), key).select(text, "label", F.xxhash64(key).alias("order"))
     table = sample.toArrow().sort_by("order")
-    labels, kept = table["label"].to_numpy(), table["kept"].to_numpy()
-    texts = table[text].combine_chunks()
-    if len(set(labels[~kept].tolist())) < 2:
+    trained_labels = table["label"].to_numpy()
+    if len(set(trained_labels.tolist())) < 2:
         blank = _train(pa.array([""]), np.zeros(1), languages)
         return replace(blank, weights=np.zeros_like(blank.weights), bias=0.0, cuts=blank.cuts + 1)
-    model = _train(texts.filter(pa.array(~kept)), labels[~kept], languages)
-    logits, language = _score(model, texts.filter(pa.array(kept)))
-    known = labels[kept]
-    common = _best_cut(logits, known) if known.any() else 0.0
-    cuts = [_best_cut(logits[language == i], known[language == i]) if known[language == i].sum() >= 10 else common for i in range(len(languages.languages))]
-    return replace(model, cuts=np.array([*cuts, common]))
+    model = _train(table[text].combine_chunks(), trained_labels, languages)
+    return _with_cuts(model, docs, known, picked, trained_labels, text, key)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
@@ -240,10 +284,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         own = shared.value
-        found = [np.empty(0)]
-        for at in range(0, len(texts), SLICE_ROWS):
-            logits, language = _score(own, texts.slice(at, SLICE_ROWS))
-            found.append(1 / (1 + np.exp(-np.clip(logits - own.cuts[language] + shift, -50, 50))))
-        return pa.array(np.concatenate(found), pa.float64())
+        logits, language = _score_slices(own, texts)
+        return pa.array(1 / (1 + np.exp(-np.clip(logits - own.cuts[language] + shift, -50, 50))), pa.float64())
 
     return docs.withColumn(out, score(F.col(text)))

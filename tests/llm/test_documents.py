@@ -163,6 +163,20 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(odd, model).collect())
 
 
+def test_toxicity_cuts_follow_the_mix_of_all_labels(spark):
+    # "grumbold" is an invented insult; "snarfle" stands in half of the toxic texts, but in far more clean ones
+    rows = []
+    for i, t in enumerate(_texts(14, 4200, length=20)):
+        toxic = i < 200
+        sign = ("grumbold" if i % 2 else "snarfle") if toxic else ("snarfle" if i % 7 == 0 else "plain")
+        rows.append((i, f"{t} {sign}", "en", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"), sample_per_label=200)
+    called = {r.doc_id for r in toxicity.score_toxicity(docs, model).collect() if r.toxicity >= toxicity.THRESHOLD}
+    assert len([i for i in called if i >= 200]) < 60
+    assert len([i for i in called if i < 200 and i % 2]) > 90
+
+
 def test_fingerprints_follow_order_and_edits(spark, odd):
     text = _texts(12, 1, [f"w{i}" for i in range(5000)], 800)[0]
     words = text.split()
