@@ -20,6 +20,11 @@ from simrec.llm.queries import END_ID, SOURCE_WEIGHTS, tokenizer_path
 from simrec.sources.tables import materialize, new_run_folder, read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with a unique number in ``_row``, as ids may be missing or repeated."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
     model = language.fit_languages(docs)
@@ -28,10 +33,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    kept = materialize(groups.where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id, and the first of those that repeat it.
+
+    Documents without an id come last.
+    """
+    numbered = _numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicate_groups(numbered.select(place.alias("place"), "text"), shingle_words=4, max_bits=4, key="place")
+    kept = materialize(groups.where("place._row = component_id._row").select("place._row"))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
