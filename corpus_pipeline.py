@@ -52,9 +52,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until the sources stand at their target weights."""
-    times = materialize(mixing.mix_sources(docs, SOURCE_WEIGHTS).where("times > 0").select("doc_id", "times"))
+    numbered = _numbered(docs)
+    times = materialize(mixing.mix_sources(numbered, SOURCE_WEIGHTS, row="_row").where("times > 0").select("_row", "times"))
     repeats = F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_nth")
-    return docs.join(times, "doc_id").select(*docs.columns, repeats).select(*docs.columns)
+    return numbered.join(times, "_row").select(*docs.columns, repeats).select(*docs.columns)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -62,7 +62,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], epochs: int) -> D
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float], epochs: int = 3, key: str = "doc_id", text: str = "text", source: str = "source"
+    docs: DataFrame, weights: Sequence[float], epochs: int = 3, key: str = "doc_id", text: str = "text", source: str = "source", row: str | None = None
 ) -> DataFrame:
     """(key, source, size, source_size, target, times) for every row of ``docs``.
 
@@ -70,13 +70,17 @@ def mix_sources(
     the mix holds the document (0 to ``epochs``).  Null sources are a source of
     their own.  Null and empty texts have size 0 and are never taken.  The
     order is a seeded hash of the key and the text, so reruns agree; rows that
-    repeat both may swap places.
+    repeat both may swap places.  ``row`` names a column of stored unique
+    numbers, which the result then has too, to join it to rows whose keys are
+    missing or repeated.
     """
+    number = F.monotonically_increasing_id() if row is None else F.col(row)
     rows = docs.select(
         F.col(key).alias("key"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("bigint").alias("size"),
         F.xxhash64(F.lit("shuffle"), F.col(key), F.col(text)).alias("_shuffled"),
+        number.alias("_row"),
     )
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    rows = materialize(rows)
     sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = materialize(source_targets(sizes, weights, epochs))
 
@@ -97,4 +101,7 @@ def mix_sources(
     queued = running_total(queue, ["_finish", "_shuffled", "_row"], "size", "_total")
     taken = queued.where(F.col("_total") <= F.lit(float(budget))).groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("times"))
     joined = joined.join(materialize(taken), "_row", "left")
-    return joined.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", F.coalesce("times", F.lit(0)).alias("times"))
+    numbers = [] if row is None else [F.col("_row").alias(row)]
+    return joined.select(
+        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", F.coalesce("times", F.lit(0)).alias("times"), *numbers
+    )

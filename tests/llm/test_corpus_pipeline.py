@@ -24,3 +24,12 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], DOCS).repartition(3)
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (None, b), (3, c), (3, d)])
+
+
+def test_mix_repeats_rows_not_ids(spark):
+    rows = [(7 if i % 2 else None, f"{_text(i, 10)} {i}", "en", "ab"[i % 4 // 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()
+    assert abs(len(mixed) - 200) <= 2
+    assert max(Counter(r.text for r in mixed).values()) <= 3
+    assert {r.doc_id for r in mixed} == {7, None}
