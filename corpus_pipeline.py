@@ -26,10 +26,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
+    """Drop documents that are in no language: null texts and texts without letters.
+
+    All others stay, also when no document is labelled and no language can be learned.
+    """
     model = language.fit_languages(docs)
     found = language.detect_languages(docs, model, out="_found")
-    return found.where(F.col("_found.lang") != language.UNDETERMINED).select(*docs.columns)
+    return found.where(F.size("_found.spans") > 0).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

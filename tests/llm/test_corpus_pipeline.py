@@ -33,3 +33,9 @@ def test_mix_repeats_rows_not_ids(spark):
     assert abs(len(mixed) - 200) <= 2
     assert max(Counter(r.text for r in mixed).values()) <= 3
     assert {r.doc_id for r in mixed} == {7, None}
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "warm bread every morning", None, "s"), (2, None, None, "s"), (3, "12 %%", None, "s"), (4, "", None, "s")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert [r.doc_id for r in kept] == [1]
