@@ -93,8 +93,11 @@ def order_minhash(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of tuples that two fingerprints have in common, 0 to 1; two empty ones are alike."""
-    most = F.greatest(F.size(a), F.size(b))
+    """The share of distinct tuples that two fingerprints have in common, 0 to 1; two empty ones are alike.
+
+    The two tuples of a text that fills two bins are the same.
+    """
+    most = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
     return F.when(most == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / most)
 
 

@@ -189,6 +189,11 @@ def test_fingerprints_follow_order_and_edits(spark, odd):
     assert odd.select(order_minhash(odd.text).alias("f")).where("f is null").count() == 0
 
 
+def test_equal_short_texts_have_equal_fingerprints(spark):
+    df = spark.createDataFrame([(t,) for t in _texts(15, 50, length=4)], "text string")
+    assert {r[0] for r in df.select(likeness(order_minhash(df.text), order_minhash(df.text))).collect()} == {1.0}
+
+
 def test_url_rules_reach_aliases(spark):
     pages = [
         (1, "http://a.bad.com/x", ""), (2, "https://mirror.org/y", '<link rel="canonical" href="http://a.bad.com/x">'),
