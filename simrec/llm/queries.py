@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_folder, read_table
-from . import decontamination, language, mixing, sharding, simhash, token_files, toxicity, url_filter
+from . import decontamination, language, language_model, mixing, sharding, simhash, token_files, toxicity, url_filter
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -87,3 +87,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over four-word shingles chain within four bits."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under word pairs, by a model that never saw the held-out seventh."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    model = language_model.fit_word_pairs(docs.where(fold("doc_id", 7) != 2))
+    scored = language_model.score_texts(docs, model)
+    return scored.select(
+        "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )
