@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import DIMENSIONS, bit_string, is_valid_vector, vector_problem
@@ -143,16 +143,14 @@ def signature_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("vec_id", "permuted", "rank", F.floor(F.col("rank") / BLOCK_SIZE).cast("bigint").alias("block"))
 
 
-def _self_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    v = vectors.select(F.col("vid").alias("qid"), F.col("vector").alias("value"))
-    c = vectors.select(F.col("vid").alias("cid"), F.col("vector").alias("value"))
-    return MJ.range_join(v, c, metric="angle", radius=math.acos(threshold), keep="ge", threshold=threshold, self_join=True)
+def _values(vectors: DataFrame, id_column: str = "id") -> DataFrame:
+    return vectors.select(F.col("vid").alias(id_column), F.col("vector").alias("value"))
 
 
 def exact_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of valid word vectors with cosine at least 0.5, exactly."""
-    pairs = _self_pairs(valid_terms(spark, folder), THRESHOLD)
-    return pairs.select(F.col("qid").alias("vec_a"), F.col("cid").alias("vec_b"), F.col("score").alias("similarity"))
+    pairs = MJ.self_range_join(_values(valid_terms(spark, folder)), metric="angle", radius=math.acos(THRESHOLD), keep="ge", threshold=THRESHOLD)
+    return pairs.select(F.col("a").alias("vec_a"), F.col("b").alias("vec_b"), F.col("score").alias("similarity"))
 
 
 def sampled_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,8 +158,8 @@ def sampled_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_terms(spark, folder)
     sampled = R.bernoulli_sample(v, "vid", SAMPLE_FRACTION, SAMPLE_SEED)
     pairs = MJ.range_join(
-        sampled.select(F.col("vid").alias("qid"), F.col("vector").alias("value")),
-        v.select(F.col("vid").alias("cid"), F.col("vector").alias("value")),
+        _values(sampled, "qid"),
+        _values(v, "cid"),
         metric="angle",
         radius=math.acos(THRESHOLD),
         keep="ge",
@@ -177,24 +175,15 @@ def similar_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(F.col("a").alias("vec_a"), F.col("b").alias("vec_b"), "similarity")
 
 
-def top_neighbours(pairs: DataFrame, terms: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per vec_id: up to k neighbours by descending cosine (ties by smaller id) and their terms."""
-    both = pairs.select(F.col("vec_a").alias("vec_id"), F.col("vec_b").alias("nb"), "similarity").unionByName(
-        pairs.select(F.col("vec_b").alias("vec_id"), F.col("vec_a").alias("nb"), "similarity")
-    )
-    order = Window.partitionBy("vec_id").orderBy(F.col("similarity").desc(), F.col("nb").asc())
-    top = both.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k)
-    names = terms.select(F.col("vid").alias("nb"), F.col("term").alias("nb_term"))
-    lists = (
-        top.join(names, "nb")
-        .groupBy("vec_id")
-        .agg(F.sort_array(F.collect_list(F.struct("r", "nb", "nb_term"))).alias("l"))
-    )
-    own = terms.select(F.col("vid").alias("vec_id"), "term")
-    return lists.join(own, "vec_id").select(
-        "vec_id",
+def neighbour_lists(best: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per vec_id from (a, b, rank): its neighbours in order, as ids and as terms."""
+    names = terms.select(F.col("vid").alias("b"), F.col("term").alias("nb_term"))
+    lists = best.join(names, "b").groupBy("a").agg(F.sort_array(F.collect_list(F.struct("rank", "b", "nb_term"))).alias("l"))
+    own = terms.select(F.col("vid").alias("a"), "term")
+    return lists.join(own, "a").select(
+        F.col("a").alias("vec_id"),
         "term",
-        F.transform("l", lambda x: x["nb"]).alias("neighbour_ids"),
+        F.transform("l", lambda x: x["b"]).alias("neighbour_ids"),
         F.array_join(F.transform("l", lambda x: x["nb_term"]), ",").alias("neighbours"),
     )
 
@@ -202,13 +191,15 @@ def top_neighbours(pairs: DataFrame, terms: DataFrame, k: int = TOP_K) -> DataFr
 def exact_term_top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 10 nearest other words (cosine >= 0.5) per word vector, exactly."""
     terms = valid_terms(spark, folder)
-    return top_neighbours(exact_term_pairs(spark, folder), terms)
+    best = MJ.self_range_join(_values(terms), metric="angle", radius=math.acos(THRESHOLD), keep="ge", threshold=THRESHOLD, best=TOP_K)
+    return neighbour_lists(best, terms)
 
 
 def similar_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 10 nearest other words (cosine >= 0.5) per word vector, by signature search."""
     terms = valid_terms(spark, folder)
-    return top_neighbours(similar_term_pairs(spark, folder), terms)
+    best = lsh.signature_self_join(terms.select("vid", "vector"), THRESHOLD, seed=PLANE_SEED, best=TOP_K)
+    return neighbour_lists(best, terms)
 
 
 def term_lsh_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,23 +209,20 @@ def term_lsh_quality(spark: SparkSession, folder: str) -> DataFrame:
     return E.precision_recall(found, truth, ["vec_a", "vec_b"])
 
 
+def _probe_matches(spark: SparkSession, folder: str, best: int | None = None) -> DataFrame:
+    q, c = _values(valid_probes(spark, folder), "qid"), _values(valid_terms(spark, folder), "cid")
+    found = MJ.range_join(q, c, metric="angle", radius=math.acos(THRESHOLD), keep="ge", threshold=THRESHOLD, best=best)
+    return found.withColumnsRenamed({"qid": "probe_id", "cid": "vec_id", "score": "similarity"})
+
+
 def exact_probe_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every (probe, word vector) pair with cosine at least 0.5, exactly."""
-    q = valid_probes(spark, folder).select(F.col("vid").alias("qid"), F.col("vector").alias("value"))
-    c = valid_terms(spark, folder).select(F.col("vid").alias("cid"), F.col("vector").alias("value"))
-    found = MJ.range_join(q, c, metric="angle", radius=math.acos(THRESHOLD), keep="ge", threshold=THRESHOLD)
-    return found.select(F.col("qid").alias("probe_id"), F.col("cid").alias("vec_id"), F.col("score").alias("similarity"))
+    return _probe_matches(spark, folder).select("probe_id", "vec_id", "similarity")
 
 
 def exact_probe_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 most similar word vectors (cosine >= 0.5) for each probe."""
-    m = exact_probe_matches(spark, folder)
-    order = Window.partitionBy("probe_id").orderBy(F.col("similarity").desc(), F.col("vec_id").asc())
-    return (
-        m.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= TOP_K)
-        .select("probe_id", F.col("rank").cast("int"), "vec_id", "similarity")
-    )
+    return _probe_matches(spark, folder, TOP_K).select("probe_id", F.col("rank").cast("int"), "vec_id", "similarity")
 
 
 def lsh_probe_matches(spark: SparkSession, folder: str) -> DataFrame:

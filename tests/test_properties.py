@@ -81,11 +81,13 @@ def test_signature_joins_keep_their_recall_as_the_table_grows(spark, unrelated):
     want = {(i, j) for i in range(len(x)) for j in range(i + 1, len(x)) if cos[i, j] >= 0.5}
     rows = np.vstack([x, rng.standard_normal((unrelated, x.shape[1]))])
     df = spark.createDataFrame(pd.DataFrame({"vid": np.arange(len(rows)), "vector": rows.tolist()}))
-    got = {(r["a"], r["b"]) for r in lsh.signature_self_join(df, 0.5).where(f"b < {len(x)}").collect()}
+    bits = max(1, round(math.log2(len(rows) / 1000)))  # small buckets, so that rounds of hashing are needed at any size
+    plan = (bits, math.ceil(math.log(0.03) / math.log1p(-((2 / 3) ** bits))))
+    got = {(r["a"], r["b"]) for r in lsh.signature_self_join(df, 0.5, plan=plan).where(f"b < {len(x)}").collect()}
     assert got <= want
     assert len(got) >= 0.9 * len(want)
     queries = df.where("vid < 100").withColumnRenamed("vid", "qid")
-    found = lsh.signature_query_join(queries, df.withColumnRenamed("vid", "cid"), 0.5)
+    found = lsh.signature_query_join(queries, df.withColumnRenamed("vid", "cid"), 0.5, plan=plan)
     got = {(r["qid"], r["cid"]) for r in found.where(f"qid < cid and cid < {len(x)}").collect()}
     want = {(i, j) for i, j in want if i < 100}
     assert got <= want
