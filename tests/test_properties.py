@@ -244,3 +244,32 @@ def test_members_rank_within_large_and_small_items(spark):
     got = sorted((r.item_id, r.pos, r.user_id) for r in rank_within(df, "item_id", ["f", "user_id"]).collect())
     want = [(i, n, u) for i in (1, 2) for n, (_, u) in enumerate(sorted((f, u) for item, u, f in rows if item == i))]
     assert got == want
+
+
+def test_signatures_of_items_larger_than_a_batch(spark):
+    members = spark.range(30_000).selectExpr("CASE WHEN id < 25000 THEN 7 ELSE id % 50 END AS item_id", "id * 1000003 - 5000 AS user_id")
+    coefs = M.coefficients(5, seed=3)
+    got = {r["item_id"]: r["signature"] for r in M.signatures(members, coefs).collect()}
+    rows = {}
+    for r in members.collect():
+        rows.setdefault(r["item_id"], []).append(r["user_id"] % M.PRIME)
+    assert got == {i: [min((a * y + b) % M.PRIME for y in ys) for a, b in coefs] for i, ys in rows.items()}
+    assert M.signatures(members.where("item_id < 0"), coefs).count() == 0
+
+
+def test_candidates_below_the_threshold_are_dropped_before_sets_are_compared(spark):
+    rng = np.random.default_rng(31)
+    rows = []
+    for item in range(60):
+        twin = set(range(item * 100, item * 100 + 40)) | set(rng.integers(0, 600, 20).tolist())
+        rows += [(2 * item, int(u)) for u in twin] + [(2 * item + 1, int(u)) for u in sorted(twin)[: 45]]
+    members = spark.createDataFrame(rows, "item_id bigint, user_id bigint")
+    sigs, sizes = M.signatures(members, M.coefficients(300, 1)), S.set_sizes(members)
+    least = M.least_bands(0.25, M.COSINE_BANDS, M.COSINE_ROWS)
+    assert least >= 2 and M.least_bands(0.5, 1, 1) == 1
+    kept, met = (M.agreeing_pairs(sigs, sizes, 150, 2, 0.25, n).count() for n in (least, 1))
+    assert kept < met
+    for measure, join in (("jaccard", M.lsh_jaccard_join), ("cosine", M.lsh_cosine_join)):
+        got = {(r["a"], r["b"]) for r in join(members).collect()}
+        want = {(r["a"], r["b"]) for r in S.similarity_join(members, measure, 0.5).collect()}
+        assert got <= want and len(got) >= 0.95 * len(want) > 0
