@@ -1,9 +1,10 @@
 """Finding passages of benchmark items in training documents.
 
-Documents are searched with windows of the size of an item.  A window can only
-be similar to an item when they share a shingle, so windows are laid where a
-document holds a shingle of any item, at the start that this shingle implies;
-everywhere else the similarity is zero and nothing is computed.  Each window
+Documents are searched with windows of the size of an item.  A passage that is
+similar enough shares most of its shingles with the item, in whatever order, and
+moving its window to the first shared shingle loses none of them.  So windows are
+laid at every shingle of a document that stands in an item of that size, where
+enough others follow within the window; no other window can pass.  Each window
 gets a SimHash fingerprint.  The fingerprints of the items are indexed by
 blocks of bits, under every value within the block's share of the radius, which
 finds all items within ``RADIUS`` bits.  The candidates are then verified by
@@ -73,25 +74,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """
     items = benchmark.select(F.col(item).alias("item"), _shingles(F.col("text")).alias("item_shingles"))
     items = materialize(items.where(F.size("item_shingles") > 0))
-    places = items.select(F.size("item_shingles").alias("length"), F.posexplode("item_shingles").alias("at", "shingle"))
-    places = materialize(places.select("shingle", "length", "at").distinct())
+    places = items.select(F.size("item_shingles").alias("length"), F.explode("item_shingles").alias("shingle"))
+    places = materialize(places.distinct())
 
     spread = docs.select(F.col(key).alias("key"), F.posexplode(_shingles(F.col(text))).alias("place", "shingle"))
-    windows = spread.join(places, "shingle").select("key", F.struct((F.col("place") - F.col("at")).alias("start"), "length").alias("window"))
-    laid = materialize(windows.groupBy("key").agg(F.collect_set("window").alias("windows")))
+    shared = spread.join(places, "shingle").groupBy("key", "length").agg(F.sort_array(F.collect_set("place")).alias("shared"))
+    least = F.ceil(F.col("length") * SIMILARITY - 1e-9).cast("int")
+    enough = F.filter("shared", lambda start, i: F.get("shared", i + least - 1) - start < F.col("length"))
+    starts = shared.select("key", "length", F.explode(enough).alias("start"))
+    laid = materialize(starts.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("windows")))
 
     held = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(laid, F.col("_key").eqNullSafe(F.col("key")))
     cut = let(
         _shingles(F.col("_text")),
         lambda all_: F.transform(
             "windows",
-            lambda w: F.struct(
-                F.greatest(w["start"], F.lit(0)).alias("first_word"),
-                F.slice(all_, F.greatest(w["start"], F.lit(0)) + 1, w["length"] + F.least(w["start"], F.lit(0))).alias("shingles"),
-            ),
+            lambda w: F.struct(w["start"].alias("first_word"), F.slice(all_, w["start"] + 1, w["length"]).alias("shingles")),
         ),
     )
-    passages = held.select("key", F.inline(cut)).where(F.size("shingles") > 0)
+    passages = held.select("key", F.inline(cut))
     passages = materialize(passages.withColumn("print", _simhash(F.col("shingles"))))
 
     index = items.withColumn("item_print", _simhash(F.col("item_shingles")))

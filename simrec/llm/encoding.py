@@ -2,8 +2,9 @@
 
 A byte-level tokenizer never merges across a space that follows a word, so a
 text can be cut there, each distinct piece encoded once and the ids put
-together again.  Runs of spaces belong together, so texts that hold any are cut
-only at single spaces between other characters.
+together again.  Runs of white space of any kind belong together, so texts in which
+a space stands inside or at the end of one are cut only at single spaces between
+other characters.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import pyarrow.compute as pc
 KEPT_PIECES = 500_000  # encoded pieces that a Python worker remembers
 SLICE_BYTES = 16 << 20  # texts encoded together
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+WHITE = r"[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SPACE_IN_RUN = f"{WHITE} (?:{WHITE}|$)"
 MARK = "\x00"  # stands before a text's first piece, which has no space in front
 
 
@@ -111,7 +114,7 @@ class PieceEncoder:
 
     @staticmethod
     def _irregular(texts: pa.Array) -> np.ndarray:
-        return pc.or_(pc.match_substring(texts, "  "), pc.match_substring(texts, MARK)).to_numpy(zero_copy_only=False)
+        return pc.or_(pc.match_substring_regex(texts, SPACE_IN_RUN), pc.match_substring(texts, MARK)).to_numpy(zero_copy_only=False)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, number of ids of each text)."""

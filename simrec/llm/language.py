@@ -21,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .encoding import slices
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 WORD_LIMIT = 6.0  # no single word may weigh more than this, in nats
-SLICE_ROWS = 1000  # texts scored together, which bounds a task's memory
+SLICE_BYTES = 4 << 20  # text scored together, which bounds a task's memory
 
 # Unicode ranges of the scripts that tell languages apart: (first, last, script).
 SCRIPT_RANGES = (
@@ -125,7 +127,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
     steps = int(sorted_lengths[0]) if len(order) else 0
     alive = np.searchsorted(-sorted_lengths, -np.arange(steps), side="left")  # texts longer than step t
     n_languages = scores.shape[1]
-    came_from = np.empty(len(scores), np.int8)  # best language one word earlier
+    came_from = np.empty(len(scores), np.int32)  # best language one word earlier
     stayed = np.ones((len(scores), n_languages), bool)
     value = np.zeros((len(order), n_languages), np.float32)
     for t in range(steps):
@@ -138,7 +140,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
             stayed[at] = v >= switched
             np.maximum(v, switched, out=v)
         v += scores[at]
-    path = np.empty(len(scores), np.int8)
+    path = np.empty(len(scores), np.int32)
     state = value.argmax(axis=1)
     for t in range(steps - 1, -1, -1):
         n = alive[t]
@@ -188,7 +190,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     @F.arrow_udf(RESULT)
     def detect(texts: pa.Array) -> pa.Array:
-        parts = [_detect(model, texts.slice(at, SLICE_ROWS)) for at in range(0, len(texts), SLICE_ROWS)]
+        parts = [_detect(model, texts.slice(at, n)) for at, n in slices(texts, SLICE_BYTES)]
         return pa.concat_arrays(parts) if parts else _detect(model, texts)
 
     return docs.withColumn(out, detect(F.col(text)))

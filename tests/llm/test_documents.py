@@ -8,12 +8,16 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from simrec.llm import decontamination, language, mixing, sharding, simhash, token_counts, token_files, toxicity, url_filter
+from simrec.llm import decontamination, encoding, language, mixing, sharding, simhash, token_counts, token_files, toxicity, url_filter
+from simrec.llm.columns import words
 from simrec.llm.order_minhash import likeness, order_minhash
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -55,6 +59,16 @@ def test_token_files_hold_every_text(spark, odd, empty, tmp_path):
     assert token_files.read_token_files(nothing, folder).count() == 0
 
 
+def test_texts_with_white_space_of_all_kinds_are_encoded_whole():
+    draw = random.Random(12)
+    parts = ["price", "total", "über", "7", ".", " ", " ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\x00"]
+    texts = ["price \xa0 \xa0 \xa0 total", "a\n \n b", "end \n ", "   x", *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(4000))]
+    flat, lengths = encoding.PieceEncoder(TOKENIZER).encode(pa.array(texts))
+    reference = Tokenizer.from_file(TOKENIZER)
+    for text, ids in zip(texts, np.split(flat, np.cumsum(lengths)[:-1]), strict=True):
+        assert ids.tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_edited_counts_equal_a_new_encoding(spark):
     draw = random.Random(3)
     rows = [(i, t + "\n\n  end. ") for i, t in enumerate(_texts(2, 20, length=400))] + [(90, None), (91, ""), (92, "abc")]
@@ -108,6 +122,45 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    draw = random.Random(13)
+    vocabulary = ["".join(draw.choice("abcdefghij") for _ in range(4)) for _ in range(400)]
+    items = [draw.choices(vocabulary, k=n) for n in (104, 104, 60, 9, 3)]
+    docs = []
+    for n in range(60):
+        item = draw.choice(items)
+        cut, middle = draw.randint(0, len(item) // 4), len(item) // 2
+        passage = [item, item[cut:], item[middle:] + item[:middle], [w if draw.random() > 0.01 else "new" for w in item]][n % 4]
+        docs.append(draw.choices(vocabulary, k=draw.choice([0, 5, 50])) + passage + draw.choices(vocabulary, k=draw.choice([0, 70])))
+
+    def shingles(words):
+        return [tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))]
+
+    def most_alike(doc, item):
+        own, wanted = shingles(doc), shingles(item)
+        windows = (own[i : i + len(wanted)] for i in range(len(own)))
+        return max((n := (Counter(w) & Counter(wanted)).total()) / (len(w) + len(wanted) - n) for w in windows)
+
+    want = {(d, i): most_alike(doc, item) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    tables = [spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_leaks(*tables).collect()}
+    leaks = {k: v for k, v in want.items() if v >= 0.8}
+    assert found.keys() <= leaks.keys() and len(found) >= 0.97 * len(leaks) > 20
+    assert sum(found[k] == pytest.approx(leaks[k]) for k in found) >= 0.97 * len(found)
+
+
+def test_more_languages_than_a_byte_holds():
+    scores = np.zeros((3, 200), np.float32)
+    scores[:, 170] = 5
+    assert language.best_paths(scores, np.array([0, 3]), 1.0).tolist() == [170] * 3
+
+
+def test_words_before_a_final_line_separator(spark):
+    texts = ["a b \x85", "\u2028 a", " a \n", "", None, " \t"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(words(F.col("text")).alias("w")).collect()
+    assert [r.w for r in rows] == [["a", "b", "\x85"], ["\u2028", "a"], ["a"], [], [], []]
+
+
 def test_mix_meets_its_targets(spark, odd, empty):
     rows = [(i, "w " * (1 + i % 7), "abc"[0 if i < 30 else 1 + i % 2], "x") for i in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS), (5, 2, 1)).collect()
