@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simrec.llm import decontamination, language, mixing, simhash, token_files
@@ -20,9 +20,20 @@ from simrec.llm.queries import END_ID, SOURCE_WEIGHTS, tokenizer_path
 from simrec.sources.tables import materialize, new_run_folder, read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Stored documents with a unique number in ``_row``, as ids may be missing or repeated."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+def _place(docs: DataFrame) -> Column:
+    """What tells a row from all others: ids may be missing or repeated, and rows that are equal in all columns are interchangeable."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("checksum"))
+
+
+def _repeated(docs: DataFrame, times: DataFrame) -> DataFrame:
+    """Each place of ``times`` (place, times) that many times, however often it stands in ``docs``.
+
+    Texts move once: the sort-merge join is asked for at any size, as the row that
+    stands for equal ones is found in its order.
+    """
+    joined = docs.withColumn("_place", _place(docs)).join(times.withColumnRenamed("place", "_place").hint("merge"), "_place")
+    nth = F.row_number().over(Window.partitionBy("_place").orderBy("_place"))
+    return joined.withColumn("_nth", nth).where("_nth = 1").select(*docs.columns, F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,29 +47,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the smallest id, and the first of those that repeat it.
-
-    Documents without an id come last.
-    """
-    numbered = _numbered(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    groups = simhash.near_duplicate_groups(numbered.select(place.alias("place"), "text"), shingle_words=4, max_bits=4, key="place")
-    kept = materialize(groups.where("place._row = component_id._row").select("place._row"))
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id, documents without one last."""
+    groups = simhash.near_duplicate_groups(docs.select(_place(docs).alias("place"), "text"), shingle_words=4, max_bits=4, key="place")
+    kept = groups.where("place = component_id").select("place").distinct()
+    return _repeated(docs, materialize(kept.withColumn("times", F.lit(1))))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark", "item_id", "text"))
-    return decontamination.drop_leaks(docs, materialize(leaks)).select(*docs.columns)
+    placed = docs.withColumn("_place", _place(docs))
+    leaks = decontamination.find_leaks(placed, read_table(spark, folder, "benchmark", "item_id", "text"), key="_place")
+    return decontamination.drop_leaks(placed, materialize(leaks), key="_place").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until the sources stand at their target weights."""
-    numbered = _numbered(docs)
-    times = materialize(mixing.mix_sources(numbered, SOURCE_WEIGHTS, row="_row").where("times > 0").select("_row", "times"))
-    repeats = F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_nth")
-    return numbered.join(times, "_row").select(*docs.columns, repeats).select(*docs.columns)
+    mixed = mixing.mix_sources(docs.select(_place(docs).alias("place"), "text", "source"), SOURCE_WEIGHTS, key="place")
+    times = mixed.where("times > 0").groupBy("place").agg(F.sum("times").cast("int").alias("times"))
+    return _repeated(docs, materialize(times))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
