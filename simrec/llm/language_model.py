@@ -39,6 +39,7 @@ from .encoding import slices
 
 PART_BYTES = 1 << 30  # training text behind one part of the model: about 0.25 GB in memory
 SHELF_BYTES = 8 << 20  # training text behind one shelf, the share of a part that one task builds
+SCORED_BYTES = 4 << 20  # text scored together, beside a part of the model
 PRIOR = 100.0  # weight of a word's own share, in uses of the word before
 ENTRY_BITS = 12  # filter size for each entry: one probe in about a hundred hits falsely
 OWNER_BITS = 16  # low bits of a word's hash, repeated in the pairs that end in it
@@ -250,7 +251,7 @@ def score_texts(docs: DataFrame, model: WordPairModel, key: str = "doc_id", text
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = shared.value
             for batch in batches:
-                for at, n in slices(batch.column(2)):
+                for at, n in slices(batch.column(2), SCORED_BYTES):
                     words, ends = word_hashes(batch.column(2).slice(at, n))
                     before = _before(words)
                     ended, led = (words & own) == part.number, (before & own) == part.number
