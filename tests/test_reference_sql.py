@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, run_sql, scale_folder
-from simrec.plans import cf_jobs, comparison_jobs, ingest_jobs, rating_jobs, set_jobs, vector_jobs
+from simrec.plans import cf_jobs, comparison_jobs, ingest_jobs, rating_jobs, recommendation_jobs, set_jobs, vector_jobs
 
 CASES = [
     (rating_jobs.current_ratings, rating_jobs.CURRENT_RATINGS_SQL),
@@ -45,6 +45,10 @@ CASES = [
     (vector_jobs.exact_term_top_neighbours, vector_jobs.EXACT_TERM_TOP_NEIGHBOURS_SQL),
     (vector_jobs.exact_probe_matches, vector_jobs.EXACT_PROBE_MATCHES_SQL),
     (vector_jobs.exact_probe_top_k, vector_jobs.EXACT_PROBE_TOP_K_SQL),
+    (recommendation_jobs.also_watched_recommendations, recommendation_jobs.ALSO_WATCHED_SQL),
+    (recommendation_jobs.next_videos, recommendation_jobs.NEXT_VIDEOS_SQL),
+    (recommendation_jobs.similar_item_changes, recommendation_jobs.SIMILAR_ITEM_CHANGES_SQL),
+    (recommendation_jobs.item_cf_weights_compat, recommendation_jobs.ITEM_CF_WEIGHTS_COMPAT_SQL),
     (ingest_jobs.ingest_rating_files, ingest_jobs.INGEST_RATING_FILES_SQL),
 ]
 
