@@ -52,11 +52,19 @@ def probe_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "probe_vectors", *PROBE_VECTORS_COLUMNS)
 
 
+def _local_checkpoints(spark: SparkSession) -> str:
+    """A folder under the SQL warehouse, for sessions on one machine only."""
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it.
 
-    ``spark.checkpoint.dir`` is read from the session.  Only when it is unset
-    (a local session) is a folder under the SQL warehouse used instead.
+    ``spark.checkpoint.dir`` is read from the session.  Where it is unset, a local
+    session uses a folder under the SQL warehouse, and any other is refused.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -64,8 +72,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = os.path.join(warehouse, "_checkpoints")
+        configured = _local_checkpoints(spark)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -97,7 +104,7 @@ def output_root(spark: SparkSession) -> str:
         return configured
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        base = _local_checkpoints(spark)
     return os.path.join(base.rstrip("/"), "simrec-output")
 
 

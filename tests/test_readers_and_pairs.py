@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from simrec.operators import cf as C
 from simrec.operators import hyperplanes as H
 from simrec.operators import metric_join as MJ
 from simrec.operators import pairs as P
-from simrec.sources import sinks, text
+from simrec.sources import sinks, tables, text
 
 
 def _write(path, lines):
@@ -127,3 +128,14 @@ def test_item_mean_fallback(spark):
     const = C.item_cf(train, targets, fallback=2.5)["predictions"].first()
     assert const["prediction"] == 2.5
     assert math.isfinite(got["prediction"])
+
+
+def test_a_cluster_needs_a_shared_folder():
+    settings = {"spark.sql.warehouse.dir": "/warehouse"}
+
+    def session(master: str) -> SimpleNamespace:
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda name, *default: settings.get(name, *default)), sparkContext=SimpleNamespace(master=master))
+
+    assert tables.output_root(session("local[4]")) == "/warehouse/_checkpoints/simrec-output"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        tables.output_root(session("spark://host:7077"))
