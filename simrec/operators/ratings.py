@@ -1,6 +1,6 @@
 """Preparation of the ratings log: current ratings, training split, statistics.
 
-All functions are lazy DataFrame transformations.  The log is skewed (one
+All functions but ``dense_core`` are lazy transformations.  The log is skewed (one
 bulk account may hold a large share of all rows), so per-user work is done
 with partial aggregation followed by a join on the aggregated side, never
 with a window over a user's rows.
@@ -168,3 +168,20 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     if fraction == 1:
         return df
     return df.where(uniform_hash(F.col(key), seed) < F.lit(float(fraction)))
+
+
+def dense_core(ratings: DataFrame, least: int) -> DataFrame:
+    """The largest set of ``ratings`` in which every user and every item has at least ``least`` of them.
+
+    Each round drops the users and items that the last one left with too few, and
+    stores what stays, until nothing is dropped.
+    """
+    core = materialize(ratings)
+    before, rows = -1, core.count()
+    while rows != before:
+        for key in ("user_id", "item_id"):
+            kept = core.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least).select(key)
+            core = core.join(materialize(kept), key, "left_semi")
+        core = materialize(core)
+        before, rows = rows, core.count()
+    return core

@@ -211,3 +211,8 @@ def late_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings more than 7 days behind the latest rating time seen before them in arrival order."""
     rows = tables.ratings(spark, folder, "rating_id", "user_id", "item_id", "rated_at", "ingested_at")
     return late_rows(mark_late(rows.dropDuplicates(["rating_id"]), None))
+
+
+def dense_core_ratings(spark: SparkSession, folder: str, least: int = 6) -> DataFrame:
+    """Current ratings of the users and videos that keep at least six of them among themselves, the usual base for comparing recommenders."""
+    return R.dense_core(inputs.current(spark, folder).select("user_id", "item_id", "rating"), least)

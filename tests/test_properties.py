@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -273,3 +274,19 @@ def test_candidates_below_the_threshold_are_dropped_before_sets_are_compared(spa
         got = {(r["a"], r["b"]) for r in join(members).collect()}
         want = {(r["a"], r["b"]) for r in S.similarity_join(members, measure, 0.5).collect()}
         assert got <= want and len(got) >= 0.95 * len(want) > 0
+
+
+@pytest.mark.parametrize("least", [1, 3, 4, 9])
+def test_dense_core_drops_sparse_rows_until_none_is_left(spark, least):
+    rng = np.random.default_rng(41)
+    pairs = {(int(u), int(i)) for u, i in zip(rng.integers(0, 60, 260), rng.zipf(1.4, 260) % 50)}
+    pairs |= {(100 + n + d, 200 + n) for n in range(12) for d in (0, 1)}  # a chain that comes apart link by link
+    table = spark.createDataFrame([(u, i, 3.0) for u, i in sorted(pairs)], "user_id bigint, item_id bigint, rating double")
+    want = set(pairs)
+    while True:
+        users, items = Counter(u for u, _ in want), Counter(i for _, i in want)
+        left = {(u, i) for u, i in want if users[u] >= least and items[i] >= least}
+        if left == want:
+            break
+        want = left
+    assert sorted((r.user_id, r.item_id) for r in R.dense_core(table, least).collect()) == sorted(want)
