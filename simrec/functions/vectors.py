@@ -28,3 +28,22 @@ def is_valid_vector(vector: Column, dimensions: int = DIMENSIONS) -> Column:
 def bit_string(values: Column) -> Column:
     """'1' where a projection is strictly positive, '0' elsewhere, as one string."""
     return F.array_join(F.transform(values, lambda x: F.when(x > 0, F.lit("1")).otherwise(F.lit("0"))), "")
+
+
+def _with(value: Column, result) -> Column:
+    """``result`` of ``value``, which is computed once; inside a lambda function it would be computed for every element."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def unit_vector(vector: Column) -> Column:
+    """``vector`` scaled to Euclidean length 1; NULL when all its values are 0.
+
+    Values are divided by the largest one first, so no square overflows or vanishes.
+    """
+
+    def to_unit(scaled: Column) -> Column:
+        length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
+        return _with(length, lambda n: F.transform(scaled, lambda x: x / n))
+
+    largest = F.array_max(F.transform(vector, F.abs))
+    return _with(largest, lambda m: F.when(m > 0, _with(F.transform(vector, lambda x: x / m), to_unit)))

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import biases as B
 from ..operators import cf as C
 from ..operators import evaluate as E
 from ..operators.ratings import PAIR
@@ -210,3 +211,10 @@ def item_based_cf_compat(spark: SparkSession, folder: str) -> DataFrame:
     hold = inputs.holdout(spark, folder)
     train = inputs.train(spark, folder)
     return C.item_cf_per_user(train, hold, gate_rows=cur.select(*PAIR))
+
+
+def bias_based_cf(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every held-out rating, also of new users and videos, as mean plus user and video bias; write sorted CSV and an evaluation."""
+    holdout = inputs.holdout(spark, folder)
+    mean, users, items = B.fit_biases(tables.materialize(inputs.train(spark, folder)))
+    return _write_and_evaluate(spark, "bias_based_cf", B.predict_from_biases(mean, users, items, holdout), holdout)

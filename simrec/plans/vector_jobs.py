@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.vectors import DIMENSIONS, bit_string, is_valid_vector, vector_problem
+from ..functions.vectors import DIMENSIONS, bit_string, is_valid_vector, unit_vector, vector_problem
+from ..functions.words import folded_word
 from ..operators import evaluate as E
 from ..operators import hyperplanes as H
 from ..operators import lsh
@@ -29,6 +30,7 @@ PLANE_SEED = 7
 HAMMING_BITS = 500
 SAMPLE_FRACTION = 0.3
 SAMPLE_SEED = 11
+SHORTEST_SUM = 1e-9
 
 
 _VALID = "vector IS NOT NULL AND len(vector) = 100 AND len(list_filter(vector, lambda x: x IS NULL OR NOT isfinite(x))) = 0"
@@ -252,3 +254,20 @@ def hamming_probe_top_k(spark: SparkSession, folder: str) -> DataFrame:
     )
     top = MJ.hamming_top_k(q, c, HAMMING_BITS, THRESHOLD, TOP_K, per="query")
     return top.select(F.col("qid").alias("probe_id"), "rank", F.col("cid").alias("vec_id"), "hamming", "estimate")
+
+
+def merged_term_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One unit vector for each word: the mean direction of the vectors of all its spellings.
+
+    Case, outer white space and composed or decomposed accents do not tell words
+    apart.  Invalid and all-zero vectors are left out; vectors that cancel out give zeros.
+    Each position is summed on its own, so sums are formed before rows are exchanged.
+    """
+    rows = tables.term_vectors(spark, folder).where(is_valid_vector(F.col("vector")))
+    units = rows.select(folded_word("term").alias("word"), "term", unit_vector(F.col("vector")).alias("unit")).where("word <> '' and unit is not null")
+    sums = [F.sum(F.get("unit", F.lit(i))).alias(f"_{i}") for i in range(DIMENSIONS)]
+    spellings = F.array_sort(F.collect_set("term")).alias("spellings")
+    merged = units.groupBy("word").agg(F.count(F.lit(1)).alias("n"), spellings, *sums).withColumn("total", F.array(*[f"_{i}" for i in range(DIMENSIONS)]))
+    length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda total, x: total + x * x))
+    vector = F.when(length < SHORTEST_SUM, F.array_repeat(F.lit(0.0), DIMENSIONS)).otherwise(unit_vector(F.col("total")))
+    return merged.select("word", "n", "spellings", vector.alias("vector"))
