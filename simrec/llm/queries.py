@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_folder, read_table
-from . import decontamination, language, language_model, mixing, sharding, simhash, token_files, toxicity, url_filter
+from . import decontamination, language, language_model, mixing, sharding, simhash, token_counts, token_files, toxicity, url_filter
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
+PERSONAL = r"[\w.+-]{1,64}@[\w-]+\.[\w.]+|\+?\d[\d -]{6,}\d"  # mail addresses and long numbers
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 
@@ -49,6 +50,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source", "times")
 
 
+def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document before and after mail addresses and long numbers are masked."""
+    docs = token_counts.find_edits(read_table(spark, folder, "documents", "doc_id", "text"), PERSONAL, "[masked]")
+    updated = token_counts.apply_edits(token_counts.with_count_trees(docs, tokenizer_path()), tokenizer_path())
+    return updated.select(
+        "doc_id", F.element_at("tree.sums", 2).alias("n_tokens"), F.size("edits").alias("edits"), F.col("edited.n_tokens").alias("n_tokens_after"),
+        F.col("edited.encoded_chars").alias("encoded_chars"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model that never saw the held-out quarter."""
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")

@@ -9,6 +9,7 @@ Only those leaves are encoded again, and the sums above them are updated.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,21 +60,37 @@ class CountTree:
             self.sums[node] += change
             node //= 2
 
-    def edit(self, text: str, start: int, end: int, new: str, encoder: PieceEncoder) -> tuple[str, int]:
-        """Replace text[start:end] by ``new``; returns the new text and how many characters were encoded."""
-        ends = np.cumsum(self.chars)
-        first = min(int(np.searchsorted(ends, max(start - BORDER, 0), "right")), len(ends) - 1)
-        last = min(int(np.searchsorted(ends, end + BORDER, "left")), len(ends) - 1)
-        left, right = int(ends[first] - self.chars[first]), int(ends[last])
-        region = text[left:start] + new + text[end:right]
-        # the leaves of the region stay in number and share its pieces evenly
-        pieces = SAFE_CUT.split(region)
+    def edit(self, text: str, edits: list[dict], encoder: PieceEncoder) -> tuple[str, int]:
+        """Apply all edits of a text at once; returns the new text and how many characters were encoded."""
+        edits = sorted(edits, key=lambda e: (e["start"], e["end"]))
+        ends = np.cumsum(self.chars, dtype=np.int64)
+        firsts = np.searchsorted(ends, [max(e["start"] - BORDER, 0) for e in edits], "right").clip(max=len(ends) - 1).tolist()
+        lasts = np.searchsorted(ends, [e["end"] + BORDER for e in edits], "left").clip(max=len(ends) - 1).tolist()
+        done, parts, encoded, i = 0, [], 0, 0
+        while i < len(edits):
+            # edits that touch a common leaf share a region
+            after = i + 1
+            while after < len(edits) and firsts[after] <= lasts[after - 1]:
+                after += 1
+            first, last = firsts[i], lasts[after - 1]
+            left, right = int(ends[first - 1]) if first else 0, int(ends[last])
+            at, changed = left, []
+            for e in edits[i:after]:
+                changed += text[at : e["start"]], e["text"] or ""
+                at = e["end"]
+            region = "".join([*changed, text[at:right]])
+            self._fill(first, last, SAFE_CUT.split(region), encoder)
+            parts += text[done:left], region
+            done, encoded, i = right, encoded + len(region), after
+        return "".join([*parts, text[done:]]), encoded
+
+    def _fill(self, first: int, last: int, pieces: list[str], encoder: PieceEncoder) -> None:
+        """Share ``pieces`` evenly among the leaves from ``first`` to ``last``."""
         counts = encoder.counts(pieces)
-        bounds = np.linspace(0, len(pieces), last - first + 2).astype(int)
+        bounds = np.linspace(0, len(pieces), last - first + 2).astype(int).tolist()
         for leaf, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), first):
             self.chars[leaf] = sum(map(len, pieces[a:b]))
             self._set(leaf, sum(counts[a:b]))
-        return text[:start] + new + text[end:], len(region)
 
     def row(self) -> dict:
         return {"chars": self.chars, "sums": self.sums}
@@ -91,6 +108,18 @@ def with_count_trees(docs: DataFrame, tokenizer_file: str, text: str = "text", o
     return docs.withColumn(out, build(F.col(text)))
 
 
+def find_edits(docs: DataFrame, pattern: str, replacement: str, text: str = "text", out: str = "edits") -> DataFrame:
+    """Add the edits that put ``replacement`` in the place of every match of ``pattern`` (ASCII classes); none for a null text."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text", pa.string())]))
+
+    @F.arrow_udf(EDITS)
+    def find(texts: pa.Array) -> pa.Array:
+        matches = re.compile(pattern, re.ASCII).finditer
+        return pa.array([[{"start": m.start(), "end": m.end(), "text": replacement} for m in matches(t.as_py() or "")] for t in texts], kind)
+
+    return docs.withColumn(out, find(F.col(text)))
+
+
 def apply_edits(
     docs: DataFrame, tokenizer_file: str, text: str = "text", tree: str = "tree", edits: str = "edits", out: str = "edited"
 ) -> DataFrame:
@@ -109,11 +138,7 @@ def apply_edits(
         for text_, tree_, edits_ in zip(texts, trees, changes, strict=True):
             now = text_.as_py() or ""
             counted = CountTree(*(np.array(tree_[c].values.to_numpy()) for c in ("chars", "sums")))
-            encoded = 0
-            # from the end, so that the places of earlier edits stay right
-            for e in sorted(edits_.as_py() or [], key=lambda e: -e["start"]):
-                now, chars = counted.edit(now, e["start"], e["end"], e["text"] or "", encoder)
-                encoded += chars
+            now, encoded = counted.edit(now, edits_.as_py() or [], encoder)
             rows.append({"text": now, "tree": counted.row(), "n_tokens": counted.total, "encoded_chars": encoded})
         return pa.array(rows, kind)
 

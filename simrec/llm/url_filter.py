@@ -16,6 +16,8 @@ from ..operators.graph import connected_components
 from ..sources.tables import materialize
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+QUERY = r"(?s)^[^?#]*\?([^#]*)"
+TRACKING = r"^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"  # parameters that never change the page
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL_LINK = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
@@ -34,26 +36,49 @@ def path_of(url: Column) -> Column:
 def canonical_address(url: Column) -> Column:
     """One spelling for the addresses that servers send to the same page.
 
-    Scheme, query and fragment are dropped, as are a leading ``www.`` or
-    ``m.``, the port, a trailing slash and a final ``.html`` or ``index.html``.
+    Scheme and fragment are dropped, as are a leading ``www.`` or ``m.``, the
+    port, a trailing slash and a final ``.html`` or ``index.html``.  Parameters
+    of the query are sorted, and those that only track visitors dropped.
     """
     host = F.regexp_replace(F.regexp_replace(host_of(url), r"^(www|m)\.(?=.*\.)", ""), r":\d*$", "")
     path = F.regexp_replace(path_of(url), r"(/index)?\.html?$|/+$", "")
-    return F.concat(F.lit("http://"), host, path)
+    parameters = F.filter(F.split(F.regexp_extract(url, QUERY, 1), "&"), lambda p: (p != "") & ~p.rlike(TRACKING))
+    query = F.array_join(F.array_sort(parameters), "&")
+    return F.concat(F.lit("http://"), host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+
+    def step(taken: Column, name: Column) -> Column:
+        up = F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(name == "..", up).when(name == ".", taken).otherwise(F.concat(taken, F.array(name)))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The address that ``link`` means on the page ``url``; null for an empty link, a place in the page or another scheme than http."""
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.regexp_extract(link, r"(?s)^([^?#]*)", 1)
+    rest = F.substr(link, F.length(path) + 1)
+    folder = F.concat(F.regexp_extract(path_of(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    return (
+        F.when((link == "") | link.startswith("#"), F.lit(None).cast("string"))
+        .when(link.rlike(r"(?i)^https?://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None).cast("string"))
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .when(link.startswith("?"), F.concat(site, path_of(url), link))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest))
+    )
 
 
 def link_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(source, target) addresses joined by a canonical link, a refresh redirect or the same canonical spelling."""
     at = F.col(url)
-    own = F.regexp_extract(at, r"(?s)^(.*?://[^/?#]*)", 1)
-
-    def found(pattern: str) -> Column:
-        link = F.regexp_extract(F.col(html), pattern, 1)
-        return F.when(link.contains("://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(
-            link.startswith("/"), F.concat(own, link)
-        )
-
-    targets = F.array(canonical_address(at), found(CANONICAL_LINK), found(REFRESH))
+    links = [resolved(F.regexp_extract(html, pattern, 1), at) for pattern in (CANONICAL_LINK, REFRESH)]
+    targets = F.array(canonical_address(at), *links)
     edges = pages.where(at.contains("://")).select(at.alias("source"), F.explode(targets).alias("target"))
     linked = edges.where("target is not null")
     spelled = linked.select(F.col("target").alias("source"), canonical_address(F.col("target")).alias("target"))

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from simrec.llm import decontamination, encoding, language, mixing, sharding, simhash, token_counts, token_files, toxicity, url_filter
+from simrec.llm import decontamination, encoding, language, mixing, queries, sharding, simhash, token_counts, token_files, toxicity, url_filter
 from simrec.llm.columns import words
 from simrec.llm.order_minhash import likeness, order_minhash
 
@@ -89,6 +89,17 @@ def test_edited_counts_equal_a_new_encoding(spark):
         assert r.edited.tree.sums[1] == r.edited.n_tokens
 
 
+def test_a_text_full_of_numbers_is_masked_in_one_pass(spark):
+    text = " ".join(f"call {10_000_000 + i} or a{i}@example.org" for i in range(50_000))  # made-up numbers and addresses
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "x" * 1_000_000), (4, "none")], "doc_id long, text string")
+    marked = token_counts.find_edits(docs, queries.PERSONAL, "[masked]")
+    done = {r.doc_id: r for r in token_counts.apply_edits(token_counts.with_count_trees(marked, TOKENIZER), TOKENIZER).collect()}
+    masked = "call [masked] or [masked] " * 50_000
+    assert done[1].edited.text == masked[:-1] and len(done[1].edits) == 100_000
+    assert done[1].edited.n_tokens == len(Tokenizer.from_file(TOKENIZER).encode(masked[:-1]).ids)
+    assert [len(done[i].edits) for i in (2, 3, 4)] == [0, 0, 0] and done[2].edited.text == ""
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, odd, empty):
     base = _texts(4, 30, length=300)
     near = [t.replace("river", "stream", 1) for t in base[:10] for _ in range(2)]
@@ -250,7 +261,7 @@ def test_equal_short_texts_have_equal_fingerprints(spark):
 def test_url_rules_reach_aliases(spark):
     pages = [
         (1, "http://a.bad.com/x", ""), (2, "https://mirror.org/y", '<link rel="canonical" href="http://a.bad.com/x">'),
-        (3, "https://www.mirror.org/y/?q=1", ""), (4, "http://good.com/", ""), (5, None, None), (6, "no address", "x"), (7, "HTTP://SUB.Ok.com/en/a", '<link rel=canonical href="http://a.bad.com/x">'),
+        (3, "https://www.mirror.org/y/?utm_source=1", ""), (4, "http://good.com/", ""), (5, None, None), (6, "no address", "x"), (7, "HTTP://SUB.Ok.com/en/a", '<link rel=canonical href="http://a.bad.com/x">'),
     ]
     rules = spark.createDataFrame([("block", "bad.com", "/"), ("allow", "ok.com", "/en/")], "action string, host string, path string")
     for kept, want in (([1, 2, 3, 4, 5, 6], {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow"}), ([1, 2, 7], {1: "block", 2: "allow", 7: "allow"})):
@@ -258,3 +269,17 @@ def test_url_rules_reach_aliases(spark):
         got = url_filter.judge_urls(df, rules, url_filter.link_edges(df)).collect()
         assert {r.page_id: r.verdict for r in got} == want
     assert {r.page_id: (r.host, r.path, r.rule) for r in got}[7] == ("sub.ok.com", "/en/a", "ok.com/en/")
+
+
+def test_links_lead_to_the_addresses_they_mean(spark):
+    page = "http://a.org/news/today.html?id=1"
+    cases = {
+        "page.html": "http://a.org/news/page.html", "../x/./y?b=2": "http://a.org/x/y?b=2", "?id=2": "http://a.org/news/today.html?id=2", "/top#a": "http://a.org/top#a",
+        "//b.org/z": "http://b.org/z", "HTTPS://c.org": "HTTPS://c.org", "#part": None, "": None, "mailto:someone": None, "../../../up": "http://a.org/up",
+    }
+    rows = spark.createDataFrame([(k, page) for k in cases], "link string, url string")
+    assert {r[0]: r[1] for r in rows.select("link", url_filter.resolved(F.col("link"), F.col("url"))).collect()} == cases
+    same = ["https://www.a.org/topic/?id=1&utm_source=x", "http://a.org/topic?id=1#end", "http://a.org:80/topic.html?gclid=7&id=1"]
+    other = ["http://a.org/topic?id=2", "http://a.org/topic", None]
+    addresses = spark.createDataFrame([(u,) for u in same + other], "url string").select(url_filter.canonical_address(F.col("url"))).collect()
+    assert len({r[0] for r in addresses[:3]}) == 1 and len({r[0] for r in addresses}) == 4
