@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import let
+
 PROBES = 1 << 16  # candidate boundaries counted in a round
 
 
@@ -28,9 +30,10 @@ class Ranges:
     weight_before: list[int]
 
     def index(self, key: Column) -> Column:
-        """The range of a key."""
+        """The range of a key, found by halving the distance to it."""
         bounds = F.array(*[F.lit(s) for s in self.starts])
-        return (F.size(F.filter(bounds, lambda start: start <= key)) - 1).cast("int")
+        strides = F.array(*[F.lit(1 << k) for k in reversed(range(len(self.starts).bit_length()))])
+        return let(key, lambda k: F.aggregate(strides, F.lit(0), lambda at, by: F.when(F.get(bounds, at + by) <= k, at + by).otherwise(at)))
 
 
 def hex_key(value: Column) -> Column:

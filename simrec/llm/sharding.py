@@ -34,7 +34,7 @@ def shard_by_bytes(
     columns named size, shard or slot are replaced.
     """
     pieces = pieces_per_shard or max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
-    place = F.concat(F.lpad(F.hex(F.xxhash64(text)), 16, "0"), F.lpad(F.hex(F.xxhash64(F.lit("key"), F.col(key))), 16, "0"))
+    place = F.concat(F.lpad(F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), 16, "0"), F.lpad(F.hex(F.xxhash64(F.lit("key"), F.col(key))), 16, "0"))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
     keyed = materialize(docs.select(place.alias("key"), size.alias("weight")))
     ranges = equal_weight_ranges(keyed, shards * pieces, tolerance)

@@ -5,6 +5,7 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import bisect
 import os
 import random
 import zlib
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from simrec.llm import decontamination, encoding, language, mixing, queries, sharding, simhash, token_counts, token_files, toxicity, url_filter
+from simrec.llm import decontamination, encoding, language, mixing, queries, ranges, sharding, simhash, token_counts, token_files, toxicity, url_filter
 from simrec.llm.columns import words
 from simrec.llm.order_minhash import likeness, order_minhash
 
@@ -199,6 +200,16 @@ def test_shards_are_even_and_keep_copies_together(spark, odd, empty):
     assert sharding.shard_by_bytes(empty, 4).count() == 0
 
 
+def test_keys_find_their_range(spark):
+    draw = random.Random(16)
+    keys = [f"{draw.getrandbits(16):04x}" for _ in range(500)]
+    for n in (1, 2, 3, 8, 9, 100):
+        starts = ["", *sorted(set(keys[:n]))[1:]]
+        found = ranges.Ranges(starts, [0] * len(starts), [0] * len(starts)).index(F.col("key"))
+        got = spark.createDataFrame([(k,) for k in keys], "key string").select("key", found.alias("at")).collect()
+        assert all(r["at"] == bisect.bisect_right(starts, r.key) - 1 for r in got)
+
+
 def test_languages_of_whole_and_mixed_texts(spark, odd):
     labelled = [(i, t, "en") for i, t in enumerate(_texts(8, 30))] + [(100 + i, t, "de") for i, t in enumerate(_texts(9, 30, GERMAN))]
     model = language.fit_languages(spark.createDataFrame([*labelled, (999, None, "en"), (998, "x", None)], "doc_id long, text string, lang string"))
