@@ -19,10 +19,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
+from .encoding import slices
 from .language import LanguageModel, Words, fit_languages, hashed_sample, split_words, word_scores
 
 THRESHOLD = 0.7
@@ -33,8 +34,8 @@ FILTERS = 8  # of each width
 EPOCHS = 12
 BATCH_TEXTS = 64
 LEARNING_RATE = 0.02
-LONGEST_TRAINING_TEXT = 100_000  # bytes; scoring has no limit
-SLICE_ROWS = 500
+TRAINING_BYTES = 16 << 20  # of each label, in whole texts; the driver holds them while it trains
+SLICE_BYTES = 2 << 20  # text scored together, which bounds a task's memory
 BINS_PER_LOGIT = 32  # how finely scores are counted to set the cuts
 FEWEST_TOXIC = 10  # a language with fewer toxic texts to measure takes the common cut
 
@@ -190,7 +191,7 @@ def _score(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 def _score_slices(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``_score`` for any number of texts, a bounded number at a time."""
-    parts = [_score(model, texts.slice(at, SLICE_ROWS)) for at in range(0, len(texts), SLICE_ROWS)]
+    parts = [_score(model, texts.slice(at, n)) for at, n in slices(texts, SLICE_BYTES)]
     logits, language = zip((np.empty(0), np.empty(0, np.int64)), *parts, strict=True)
     return np.concatenate(logits), np.concatenate(language)
 
@@ -223,16 +224,15 @@ def _with_cuts(model: ToxicityModel, docs: DataFrame, known: DataFrame, trained:
         bins = np.floor(logits * BINS_PER_LOGIT).astype(np.int32)
         return pa.StructArray.from_arrays([pa.array(language.astype(np.int32)), pa.array(bins)], ["language", "bin"])
 
-    short = F.octet_length(text) <= LONGEST_TRAINING_TEXT
-    placed = docs.where(F.col(text).isNotNull()).select(key, short.alias("short"), place(F.col(text)).alias("at"))
+    placed = docs.where(F.col(text).isNotNull()).select(key, place(F.col(text)).alias("at"))
     own, used = placed.join(known, key).alias("own"), trained.alias("used")
-    same = (F.col(f"own.{key}") == F.col(f"used.{key}")) & (F.col("own.label") == F.col("used.label")) & F.col("own.short")
+    same = (F.col(f"own.{key}") == F.col(f"used.{key}")) & (F.col("own.label") == F.col("used.label"))
     unseen = own.join(F.broadcast(used), same, "left_anti")
-    counts = unseen.groupBy("at.language", "at.bin", "label", "short").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    counts = unseen.groupBy("at.language", "at.bin", "label").agg(F.count(F.lit(1)).alias("n")).toPandas()
     language, bins, labels, n = (counts[c].to_numpy() for c in ("language", "bin", "label", "n"))
     weights = n.astype(np.float64)
     for value in (0, 1):
-        left = counts["short"].to_numpy(bool) & (labels == value)
+        left = labels == value
         weights[left] *= 1 + (trained_labels == value).sum() / max(n[left].sum(), 1)
     common = _best_cut(bins, labels, weights)
     cuts = []
@@ -243,15 +243,25 @@ def _with_cuts(model: ToxicityModel, docs: DataFrame, known: DataFrame, trained:
     return replace(model, cuts=np.array([*cuts, common]))
 
 
+def _whole_texts(drawn: DataFrame, most_bytes: int) -> DataFrame:
+    """Rows (order, label, bytes, ...) of each label in their order, until ``most_bytes`` are reached."""
+    before = F.sum("bytes").over(Window.partitionBy("label").orderBy("order", "bytes").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = drawn.select("label", "order", "bytes").withColumn("before", F.coalesce(before, F.lit(0)))
+    last = sizes.where(F.col("before") < most_bytes).groupBy("label").agg(F.max("order").alias("last"))
+    return drawn.join(F.broadcast(last), "label").where("order <= last")
+
+
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", lang: str = "lang", key: str = "doc_id", sample_per_label: int = 4000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", lang: str = "lang", key: str = "doc_id",
+    sample_per_label: int = 4000, training_bytes: int = TRAINING_BYTES,
 ) -> ToxicityModel:
-    """Train on about ``sample_per_label`` texts of each label, of up to ``LONGEST_TRAINING_TEXT`` bytes.
+    """Train on about ``sample_per_label`` whole texts of each label, or the first ``training_bytes`` of them.
 
     ``labels`` has a key and a label; its rows are sampled before they meet the
     texts, so only the sampled texts move.  A fifth of them is kept out of
-    training.  The cut of each language is set on these and on all labelled
-    texts outside the sample, of any length; a language with fewer than
+    training.  The text that reaches ``training_bytes`` is the last, so a very
+    long text is as likely to be drawn as any other.  The cut of each language
+    is set on all labelled texts that were not trained on; a language with fewer than
     ``FEWEST_TOXIC`` toxic texts there takes the common cut.  ``lang`` only
     teaches what the languages look like.  Rows without a text or a label are
     not used; without any, every score is below the threshold.
@@ -261,15 +271,17 @@ def fit_toxicity(
     kept_out = F.pmod(F.xxhash64(F.lit("cut"), key), F.lit(5)) == 0
     # bounded by the sample size
     picked = materialize(hashed_sample(known, "label", key, sample_per_label).where(~kept_out).select(key, "label"))
-    usable = docs.select(key, text).where(F.col(text).isNotNull() & (F.octet_length(text) <= LONGEST_TRAINING_TEXT))
-    sample = usable.join(F.broadcast(picked), key).select(text, "label", F.xxhash64(key).alias("order"))
-    table = sample.toArrow().sort_by("order")
+    usable = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    drawn = usable.join(F.broadcast(picked.withColumnRenamed(key, "key")), "key")
+    drawn = materialize(drawn.withColumns({"order": F.xxhash64("key"), "bytes": F.octet_length("text")}))
+    sample = _whole_texts(drawn, training_bytes)
+    table = sample.select("text", "label", "order").toArrow().sort_by("order")
     trained_labels = table["label"].to_numpy()
     if len(set(trained_labels.tolist())) < 2:
         blank = _train(pa.array([""]), np.zeros(1), languages)
         return replace(blank, weights=np.zeros_like(blank.weights), bias=0.0, cuts=blank.cuts + 1)
-    model = _train(table[text].combine_chunks(), trained_labels, languages)
-    return _with_cuts(model, docs, known, picked, trained_labels, text, key)
+    model = _train(table["text"].combine_chunks(), trained_labels, languages)
+    return _with_cuts(model, docs, known, sample.select(F.col("key").alias(key), "label"), trained_labels, text, key)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:

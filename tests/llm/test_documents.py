@@ -252,6 +252,23 @@ def test_toxicity_cuts_follow_the_mix_of_all_labels(spark):
     assert len([i for i in called if i < 200 and i % 2]) > 90
 
 
+def test_toxic_words_are_learned_from_very_long_texts(spark):
+    # "grumbold" is an invented insult; every toxic text is over 100,000 bytes long
+    rows = [(i, f"{t} {'grumbold ' * (i % 4 == 0)}{t}", i % 4 == 0) for i, t in enumerate(_texts(16, 48, length=10_000))]
+    rows = [(i, t, "en", int(toxic)) for i, t, toxic in rows]
+    short = [(100 + i, f"{t} {'grumbold' * (i % 2)}", "en", None) for i, t in enumerate(_texts(17, 40))]
+    docs = spark.createDataFrame(rows + short, "doc_id long, text string, lang string, toxic int").repartition(4)
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs.where("toxic is null"), model).collect()}
+    assert min(s for i, s in scores.items() if i % 2) > max(s for i, s in scores.items() if i % 2 == 0)
+
+
+def test_training_texts_stay_whole_within_their_bytes(spark):
+    drawn = spark.createDataFrame([(i, label, 10) for i in range(9) for label in (0, 1)] + [(9, 1, 10**6)], "order long, label int, bytes int")
+    kept = toxicity._whole_texts(drawn, 35).groupBy("label").agg(F.max("order").alias("last"), F.count("*").alias("n"))
+    assert {tuple(r) for r in kept.collect()} == {(0, 3, 4), (1, 3, 4)}
+
+
 def test_fingerprints_follow_order_and_edits(spark, odd):
     text = _texts(12, 1, [f"w{i}" for i in range(5000)], 800)[0]
     words = text.split()
