@@ -7,7 +7,11 @@ its table into its own attempt folder; a step whose earlier attempt finished
 manifest naming the exact attempt folders is written as one small JSON file
 under ``published/``; readers take the newest manifest, so they see either
 the previous complete set of tables or the new one, never a mix.
-Nothing is overwritten or deleted.
+Published tables are never overwritten or deleted.
+
+Each version also stores how many ratings arrived on each day, with a checksum
+of their ids.  The next run reads only the days on which that changed, however
+late their rows landed.
 """
 
 from __future__ import annotations
@@ -53,7 +57,8 @@ def _step(spark: SparkSession, version_root: str, name: str, build) -> str:
     if done:
         return done
     path = os.path.join(step_root, f"attempt={uuid.uuid4().hex}")
-    build().write.mode("errorifexists").parquet(path)
+    with tables.passing_tables(spark):
+        build().write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -90,6 +95,20 @@ def _publish(spark: SparkSession, root: str, manifest: dict) -> None:
         raise RuntimeError(f"could not publish {final}")
 
 
+def arrivals(log: DataFrame) -> DataFrame:
+    """(day, events, checksum): what tells whether the log's rows of a day are still the same."""
+    checksum = F.sum(F.xxhash64("rating_id").cast("decimal(20,0)")).alias("checksum")
+    return log.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("events"), checksum)
+
+
+def changed_rows(log: DataFrame, now: DataFrame, before: DataFrame) -> DataFrame:
+    """The log's rows of all days whose ``arrivals`` differ between two runs; there is one row per day to compare."""
+    days = now.join(before, ["day", "events", "checksum"], "left_anti").select("day")
+    oldest = days.agg(F.min("day")).first()[0]
+    recent = log.where(F.col("ingested_at") >= F.lit(oldest).cast("timestamp"))
+    return recent.join(F.broadcast(days), F.to_date("ingested_at") == F.col("day"), "left_semi")
+
+
 def refresh(spark: SparkSession, folder: str, root: str) -> dict:
     """Run (or resume) the refresh for the newest data in ``folder`` under ``root``."""
     log = tables.ratings(spark, folder, "rating_id", "user_id", "item_id", "rating", "rated_at", "ingested_at")
@@ -101,11 +120,12 @@ def refresh(spark: SparkSession, folder: str, root: str) -> dict:
         return previous
     version_root = os.path.join(root, "versions", version)
 
+    arrived = _step(spark, version_root, "arrivals", lambda: arrivals(log))
+
     def upserted() -> DataFrame:
-        if previous is None:
+        if previous is None or "arrivals" not in previous:
             return R.current_ratings(log)
-        # by id, not by arrival time, so that rows which land late are not missed
-        new_rows = log.join(spark.read.parquet(previous["seen"]), "rating_id", "left_anti")
+        new_rows = changed_rows(log, spark.read.parquet(arrived), spark.read.parquet(previous["arrivals"]))
         old = spark.read.parquet(previous["tables"]["current_ratings"])
         return R.upsert_current(old.select(*CURRENT_COLUMNS), new_rows)
 
@@ -129,8 +149,7 @@ def refresh(spark: SparkSession, folder: str, root: str) -> dict:
     paths["item_cf_predictions"] = _step(
         spark, version_root, "item_cf_predictions", lambda: C.item_cf(train, hold)["predictions"]
     )
-    seen = _step(spark, version_root, "seen", lambda: log.select("rating_id").distinct())
-    manifest = {"version": version, "seen": seen, "tables": paths}
+    manifest = {"version": version, "arrivals": arrived, "tables": paths}
     _publish(spark, root, manifest)
     return _latest_manifest(spark, root) or manifest
 

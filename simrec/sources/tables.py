@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +80,38 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside this block when it ends.
+
+    Whatever is computed from them must be stored before that, by ``store`` or
+    another write.  Blocks may be nested; each removes its own tables.
+    """
+    written: list[str] = []
+    outer = _passing.set(written)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for name in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_new_table(df: DataFrame) -> str:
+    path = os.path.join(checkpoint_dir(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return path
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a result that outlives the block of ``passing_tables`` around it."""
+    return df.sparkSession.read.parquet(_write_new_table(df))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it as Parquet in the shared checkpoint folder, read it back.
 
@@ -85,12 +120,14 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing the lineage, a lost executor does not send the job back to
     the source tables, and adaptive execution sees the real sizes.  The rows
     are computed exactly once, so anything non-deterministic in them (row
-    numbers from a sampled range partitioning) is fixed by the write.
+    numbers from a sampled range partitioning) is fixed by the write.  The
+    table stays, unless ``passing_tables`` removes it.
     """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    path = _write_new_table(df)
+    written = _passing.get()
+    if written is not None:
+        written.append(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -24,14 +24,13 @@ from ..operators import minhash as M
 from ..operators import ratings as R
 from ..operators.ordering import running_max_before
 from ..sources import batches
-from ..sources.tables import materialize
+from ..sources.tables import materialize, passing_tables
 
 RATING_SCHEMA = (
     "rating_id bigint, user_id bigint, item_id bigint, rating double, "
     "rated_at timestamp, ingested_at timestamp, client string"
 )
 LATE_AFTER_SECONDS = 7 * 24 * 3600
-REDELIVERED_WITHIN = "1 day"  # how far the log may be out of ``ingested_at`` order
 _DAY_US = 86_400_000_000
 
 
@@ -43,7 +42,11 @@ def rating_stream(spark: SparkSession, source: str, max_files: int | None = None
 
 
 def _run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    writer = stream.writeStream.outputMode("append").foreachBatch(on_batch)
+    def run_batch(df: DataFrame, batch_id: int) -> None:
+        with passing_tables(df.sparkSession):
+            on_batch(df, batch_id)
+
+    writer = stream.writeStream.outputMode("append").foreachBatch(run_batch)
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -134,6 +137,7 @@ def read_item_minhash(spark: SparkSession, sink: str, num_hashes: int = M.NUM_HA
 
 _PARTIAL_SCHEMA = "item_id bigint, day date, n bigint, total double"
 _MARK_SCHEMA = "max_rated_us bigint"
+_DELIVERED_SCHEMA = "rating_id bigint, ingested_at timestamp, first_batch bigint"
 LATE_SCHEMA = "rating_id bigint, user_id bigint, item_id bigint, rated_at timestamp, ingested_at timestamp, behind_seconds double"
 
 
@@ -159,18 +163,37 @@ def late_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where("late").select("rating_id", "user_id", "item_id", "rated_at", "ingested_at", behind)
 
 
-def _once_delivered(stream: DataFrame) -> DataFrame:
-    """Without re-deliveries, which repeat ``ingested_at``, so that only recent ids are remembered."""
-    return stream.withWatermark("ingested_at", REDELIVERED_WITHIN).dropDuplicates(["rating_id", "ingested_at"])
+def _by_arrival(log: DataFrame) -> DataFrame:
+    """Each delivery with its first batch, stored in the order of arrival so that a few days can be read alone."""
+    first = log.groupBy("rating_id", "ingested_at").agg(F.min("first_batch").alias("first_batch"))
+    return first.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at")
+
 
+def _first_deliveries(df: DataFrame, batch_id: int, delivered: str) -> DataFrame:
+    """The batch without re-deliveries, however long after the first one they land.
+
+    A re-delivery repeats ``ingested_at``, so only deliveries of the batch's own
+    time range are compared.  Those first seen in this batch do not count as
+    known, so a batch that is replayed gives the same rows again.
+    """
+    rows = materialize(df.dropDuplicates(["rating_id", "ingested_at"]))
+    low, high = rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    known = batches.read_batches(df.sparkSession, delivered, _DELIVERED_SCHEMA)
+    known = known.where(F.col("ingested_at").between(F.lit(low), F.lit(high)) & (F.col("first_batch") < batch_id))
+    new = materialize(rows.join(known, ["rating_id", "ingested_at"], "left_anti"))
+    ids = new.select("rating_id", "ingested_at", F.lit(batch_id).cast("bigint").alias("first_batch"))
+    batches.merge_batch(ids.sortWithinPartitions("ingested_at"), delivered, batch_id, _DELIVERED_SCHEMA, _by_arrival)
+    return new
 
-def _flag_batch(df: DataFrame, batch_id: int, marks: str) -> tuple[DataFrame, int | None, int | None]:
-    """The batch with late rows marked, and the largest ``rated_at`` seen before and after it.
+
+def _flag_batch(df: DataFrame, batch_id: int, sink: str) -> tuple[DataFrame, int | None, int | None]:
+    """The batch's first deliveries with late rows marked, and the largest ``rated_at`` seen before and after it.
 
     That mark is stored per batch, so lateness does not depend on where batches start.
     """
     spark = df.sparkSession
-    rows = materialize(df)
+    marks = os.path.join(sink, "marks")
+    rows = _first_deliveries(df, batch_id, os.path.join(sink, "delivered"))
     before = batches.read_batch(spark, marks, batch_id - 1, _MARK_SCHEMA).first()[0] if batch_id else None
     newest = rows.agg(F.max(F.unix_micros("rated_at"))).first()[0]
     after = max((v for v in (before, newest) if v is not None), default=None)
@@ -180,13 +203,12 @@ def _flag_batch(df: DataFrame, batch_id: int, marks: str) -> tuple[DataFrame, in
 
 def run_late_rating_rows(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> None:
     """Append the rows of each batch that are more than 7 days behind the latest rating seen before them."""
-    marks, late = os.path.join(sink, "marks"), os.path.join(sink, "late")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        flagged, _, _ = _flag_batch(df, batch_id, marks)
-        batches.write_batch(late_rows(flagged), late, batch_id)
+        flagged, _, _ = _flag_batch(df, batch_id, sink)
+        batches.write_batch(late_rows(flagged), os.path.join(sink, "late"), batch_id)
 
-    _run(_once_delivered(rating_stream(spark, source, max_files)), on_batch, checkpoint)
+    _run(rating_stream(spark, source, max_files), on_batch, checkpoint)
 
 
 def read_late_rating_rows(spark: SparkSession, sink: str) -> DataFrame:
@@ -205,13 +227,13 @@ def run_daily_item_ratings(spark: SparkSession, source: str, sink: str, checkpoi
     the latest rating seen is more than 7 days past its day's end, and each
     final window is recorded once.
     """
-    partials, marks, final = (os.path.join(sink, name) for name in ("partials", "marks", "final"))
+    partials, final = (os.path.join(sink, name) for name in ("partials", "final"))
 
     def closed_before(mark: int) -> int:
         return (mark - LATE_AFTER_SECONDS * 1_000_000) // _DAY_US
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        flagged, before, after = _flag_batch(df, batch_id, marks)
+        flagged, before, after = _flag_batch(df, batch_id, sink)
         day = F.date_from_unix_date(F.floor(F.col("rated_us") / F.lit(_DAY_US)).cast("int")).alias("day")
         kept = flagged.where(~F.col("late") & F.col("rating").isNotNull()).select("item_id", day, F.lit(1).alias("n"), F.col("rating").alias("total"))
         batches.merge_batch(_summed(kept), partials, batch_id, _PARTIAL_SCHEMA, _summed)
@@ -222,7 +244,7 @@ def run_daily_item_ratings(spark: SparkSession, source: str, sink: str, checkpoi
             closing = closing.where(F.unix_date("day") >= F.lit(closed_before(before)))
         batches.write_batch(_summed(closing), final, batch_id)
 
-    _run(_once_delivered(rating_stream(spark, source, max_files)), on_batch, checkpoint)
+    _run(rating_stream(spark, source, max_files), on_batch, checkpoint)
 
 
 def _with_means(windows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 from simrec.operators import minhash as M
 from simrec.operators import sets as S
 from simrec.plans import refresh_jobs
+from simrec.sources import tables
 
 RATINGS = "rating_id long, user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp, client string"
 
@@ -31,6 +32,28 @@ def test_refresh_survives_a_broken_manifest_and_takes_late_rows(spark, tmp_path)
     assert {(r.user_id, r.item_id) for r in current.collect()} == {(u, v) for _, u, v, _, _ in late}
 
 
+def test_only_days_with_other_rows_are_read_again(spark):
+    old = [(1, 1), (2, 2), (2, 2), (3, 3), (4, 4)]
+    new = [(1, 1), (2, 2), (2, 2), (3, 3), (9, 3), (5, 4), (6, 5)]
+    before, now = (
+        spark.createDataFrame([(i, dt.datetime(2024, 1, day, 12)) for i, day in rows], "rating_id long, ingested_at timestamp") for rows in (old, new)
+    )
+    found = refresh_jobs.changed_rows(now, refresh_jobs.arrivals(now), refresh_jobs.arrivals(before))
+    assert sorted(r.rating_id for r in found.collect()) == [3, 5, 6, 9]
+    assert refresh_jobs.changed_rows(now, refresh_jobs.arrivals(now), refresh_jobs.arrivals(now)).count() == 0
+
+
+def test_passing_tables_are_removed_and_results_stay(spark):
+    with tables.passing_tables(spark):
+        passing = tables.materialize(spark.range(5))
+        path = passing.inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+        kept = tables.store(passing.where("id > 2"))
+    assert not os.path.exists(os.path.dirname(path))
+    assert kept.count() == 2
+    assert tables.materialize(spark.range(3)).count() == 3
+
+
 def test_cosine_search_keeps_its_recall_among_unrelated_items(spark):
     # twenty pairs that share half of their raters, among 2000 items with raters of their own
     rows = [(2 * p + side, 1000 * p + k + 10 * side) for p in range(20) for side in (0, 1) for k in range(20)]

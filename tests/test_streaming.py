@@ -110,6 +110,27 @@ def test_stream_late_rating_rows(spark, folders):
     assert _rows(got, ["rating_id", "behind_seconds"]) == [(6, 298 * 3600.0)]
 
 
+def test_first_deliveries_count_however_late_they_land(spark, folders):
+    def row(rating_id, day, landed):
+        return (rating_id, 1, 10, 4.0, T0 + dt.timedelta(days=day), T0 + dt.timedelta(days=landed), "web")
+
+    first, later = [row(1, 0, 1), row(2, 9, 10)], [row(3, 8, 8), row(1, 0, 1), row(4, 1, 2), row(5, 10, 11), row(5, 10, 11)]
+    _land(spark, folders["log"], first, "part-000")
+    _land(spark, folders["log"], later, "part-001")
+    for run, name in ((RS.run_daily_item_ratings, "daily"), (RS.run_late_rating_rows, "late")):
+        sink, checkpoint = (os.path.join(folders[k], name) for k in ("sink", "checkpoint"))
+        run(spark, os.path.join(folders["log"], "*"), sink, checkpoint, max_files=1)
+    daily = RS.read_daily_item_ratings(spark, os.path.join(folders["sink"], "daily"))
+    assert _rows(daily, ["day", "n"]) == [(dt.date(2024, 1, 1 + d), 1) for d in (0, 8, 9, 10)]
+    assert _rows(RS.read_late_rating_rows(spark, os.path.join(folders["sink"], "late")), ["rating_id"]) == [(4,)]
+
+
+def test_a_replayed_batch_keeps_its_first_deliveries(spark, folders):
+    batch = spark.createDataFrame(_log(), RS.RATING_SCHEMA)
+    for batch_id, expected in ((15, 8), (15, 8), (16, 0)):  # a fold follows batch 15
+        assert RS._first_deliveries(batch, batch_id, folders["sink"]).count() == expected
+
+
 def test_folded_table_equals_all_changes(spark, folders):
     batch = spark.createDataFrame(_log(), RS.RATING_SCHEMA)
     for n in range(5):
