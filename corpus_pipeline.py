@@ -4,7 +4,8 @@ Each stage takes (spark, docs, folder) and returns the documents that it
 keeps, with the columns they came with; the last returns the index of the
 token files.  ``run`` applies them to the ``documents`` table of a folder and
 writes every stage's result as a table in the shared checkpoint folder, so a
-later stage never repeats the work of an earlier one.
+later stage never repeats the work of an earlier one.  What a stage stored on
+the way is removed once its result is written.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from simrec.llm import decontamination, language, mixing, simhash, token_files
 from simrec.llm.queries import END_ID, SOURCE_WEIGHTS, tokenizer_path
-from simrec.sources.tables import materialize, new_run_folder, read_table
+from simrec.sources.tables import materialize, new_run_folder, passing_tables, read_table, store
 
 
 def _place(docs: DataFrame) -> Column:
@@ -87,5 +88,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``."""
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder))
+        with passing_tables(spark):
+            docs = store(stage(spark, docs, folder))
     return docs
