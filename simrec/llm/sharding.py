@@ -39,9 +39,8 @@ def shard_by_bytes(
     keyed = materialize(docs.select(place.alias("key"), size.alias("weight")))
     ranges = equal_weight_ranges(keyed, shards * pieces, tolerance)
     total = keyed.agg(F.sum("weight")).first()[0] or 1
-    # a cut that lies within the tolerance of a shard's border is that border
-    slack = tolerance * total / (shards * pieces)
-    shard_of = [min(shards - 1, int((below + slack) * shards / total)) for below in ranges.weight_before]
+    # a cut stands for the even place that it is nearest to, on whichever side of it a large row left it
+    shard_of = [min(shards - 1, int(below * shards * pieces / total + 0.5) // pieces) for below in ranges.weight_before]
     first_rows = {s: r for s, r in reversed(list(zip(shard_of, ranges.rows_before, strict=True)))}
     before = [r - first_rows[s] for s, r in zip(shard_of, ranges.rows_before, strict=True)]
 

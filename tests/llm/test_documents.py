@@ -221,6 +221,14 @@ def test_languages_of_whole_and_mixed_texts(spark, odd):
     assert language.detect_languages(odd, model).count() == odd.count()
 
 
+@pytest.mark.parametrize("pieces", [1, 4])
+def test_shards_stay_even_where_rows_are_larger_than_the_tolerance(spark, pieces):
+    rows = [(i, f"{i} " + "x" * (i * 37 % 400)) for i in range(400)]
+    sharded = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 8, pieces_per_shard=pieces)
+    loads = [r.bytes for r in sharded.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(loads) == 8 and max(loads) - min(loads) <= 2 * 405
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     # "grumbold" and its forms are invented insults
     draw = random.Random(10)
