@@ -1,11 +1,7 @@
 """Neighbourhood collaborative filtering: user-based and item-based.
 
-Only the weights that the targets need are computed.  For a pair of users
-(or items) the co-rated items are found by walking the rows of the side with
-fewer ratings and probing the other side on its composite key
-``(other, item)``.  The work per pair is therefore ``min(n_a, n_b)``, so a
-bulk account paired with ordinary users costs as little as the ordinary
-users, and no group ever emits all of its pairs.
+Only the weights that the targets need are computed, from the ratings that both
+ends of a pair share (``common.common_members``).
 
 Weights are computed once per unordered pair (smaller id first) and used in
 both directions, which makes them exactly symmetric.
@@ -17,51 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
+from .common import common_members, with_sizes
 from .ratings import PAIR, center_ratings
 
 DEFAULT_FALLBACK = 4.0
 
 
-def _oriented(pairs: DataFrame, sizes: DataFrame, key: str, size: str) -> DataFrame:
-    """Attach sizes of both ends and pick the smaller end to iterate over."""
-    a = sizes.select(F.col(key).alias("a"), F.col(size).alias("n_a"))
-    b = sizes.select(F.col(key).alias("b"), F.col(size).alias("n_b"))
-    p = pairs.join(a, "a").join(b, "b")
-    a_small = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
-    return p.select(
-        "a",
-        "b",
-        "n_a",
-        "n_b",
-        F.when(a_small, F.col("a")).otherwise(F.col("b")).alias("small"),
-        F.when(a_small, F.col("b")).otherwise(F.col("a")).alias("big"),
-    )
-
-
-def co_rating_rows(pairs: DataFrame, rows: DataFrame, key: str, member: str, values: list[str]) -> DataFrame:
-    """For unordered pairs (a, b) of ``key`` values, the members both rated.
-
-    ``rows`` holds one row per (key, member) with ``values``.  Returns one row
-    per (a, b, member) with each value for a (``<v>_a``) and b (``<v>_b``).
-    """
-    # stored, so that the joins of a key with very many rows can be split
-    sizes = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    oriented = _oriented(pairs, sizes, key, "_n")
-    small_rows = rows.select(
-        F.col(key).alias("small"), F.col(member), *[F.col(v).alias(f"{v}_s") for v in values]
-    )
-    big_rows = rows.select(
-        F.col(key).alias("big"), F.col(member), *[F.col(v).alias(f"{v}_g") for v in values]
-    )
-    walked = oriented.join(small_rows, "small").join(big_rows, ["big", member])
-    a_is_small = F.col("small") == F.col("a")
-    out = [F.col("a"), F.col("b"), F.col("n_a"), F.col("n_b"), F.col(member)]
-    for v in values:
-        out.append(F.when(a_is_small, F.col(f"{v}_s")).otherwise(F.col(f"{v}_g")).alias(f"{v}_a"))
-        out.append(F.when(a_is_small, F.col(f"{v}_g")).otherwise(F.col(f"{v}_s")).alias(f"{v}_b"))
-    return walked.select(*out)
-
-
 def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
@@ -91,7 +48,7 @@ def user_pair_weights(train_centered: DataFrame, pairs: DataFrame) -> DataFrame:
     no row.  The scaled deviations ``n*r - s`` make zero exact.
     """
     rows = train_centered.select("user_id", "item_id", "scaled")
-    co = co_rating_rows(pairs, rows, "user_id", "item_id", ["scaled"])
+    co = common_members(pairs, rows, "user_id", "item_id", ("scaled",))
     sums = co.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("co_rated"),
         F.sum(F.col("scaled_a") * F.col("scaled_b")).alias("sab"),
@@ -169,9 +126,9 @@ def item_pair_weights(train: DataFrame, pairs: DataFrame, gate: float = 0.5, gat
     ``jaccard >= gate`` else 0.
     """
     rows = train.select("item_id", "user_id", "rating")
-    co = co_rating_rows(pairs, rows, "item_id", "user_id", ["rating"])
+    co = common_members(pairs, rows, "item_id", "user_id", ("rating",))
     x, y = F.col("rating_a"), F.col("rating_b")
-    sums = co.groupBy("a", "b", "n_a", "n_b").agg(
+    sums = co.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
@@ -179,6 +136,7 @@ def item_pair_weights(train: DataFrame, pairs: DataFrame, gate: float = 0.5, gat
         F.sum(x * x).alias("sxx"),
         F.sum(y * y).alias("syy"),
     )
+    sums = with_sizes(sums, rows, "item_id")
     cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
     vx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
@@ -203,9 +161,9 @@ def item_pair_weights(train: DataFrame, pairs: DataFrame, gate: float = 0.5, gat
 
 def set_jaccard(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Jaccard index of the rater sets of item pairs (a, b) in ``rows``."""
-    members = rows.select("item_id", "user_id").distinct()
-    co = co_rating_rows(pairs, members.withColumn("_one", F.lit(1)), "item_id", "user_id", ["_one"])
-    inter = co.groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("inter"))
+    members = materialize(rows.select("item_id", "user_id").distinct())
+    inter = common_members(pairs, members, "item_id", "user_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("inter"))
+    inter = with_sizes(inter, members, "item_id")
     return inter.select(
         "a", "b", (F.col("inter") / (F.col("n_a") + F.col("n_b") - F.col("inter"))).alias("jaccard")
     )
@@ -232,7 +190,7 @@ def item_cf(
     train = materialize(train.select(*PAIR, "rating"))
     cand = materialize(item_candidates(train, targets))
     pairs = _canonical(cand, "item_id", "other_item_id")
-    w = item_pair_weights(train, pairs, gate, gate_rows)
+    w = materialize(item_pair_weights(train, pairs, gate, gate_rows))  # used in both directions
     directed = w.select(
         F.col("a").alias("item_id"), F.col("b").alias("other_item_id"), "co_raters", "jaccard", "pearson", "weight"
     ).unionByName(
@@ -289,9 +247,9 @@ def item_cf_per_user(
     which may include held-out rows.
     """
     train = materialize(train.select(*PAIR, "rating"))
-    cand = item_candidates(train, targets)
+    cand = materialize(item_candidates(train, targets))
     pairs = _canonical(cand, "item_id", "other_item_id")
-    w = item_pair_weights(train, pairs, gate, gate_rows)
+    w = materialize(item_pair_weights(train, pairs, gate, gate_rows))  # used in both directions
     directed = w.select(F.col("a").alias("item_id"), F.col("b").alias("other_item_id"), "weight").unionByName(
         w.select(F.col("b").alias("item_id"), F.col("a").alias("other_item_id"), "weight")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
-from .cf import co_rating_rows
+from .common import common_members, with_sizes
 from .ordering import rank_within
 
 _EPS = 1e-9
@@ -40,13 +40,9 @@ def set_sizes(members: DataFrame) -> DataFrame:
 
 
 def intersections(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(a, b, n_a, n_b, inter) for pairs (a < b) whose sets intersect.
-
-    Walks the smaller set of each pair and probes the larger one.
-    """
-    rows = members.withColumn("_one", F.lit(1))
-    co = co_rating_rows(pairs.select("a", "b"), rows, "item_id", "user_id", ["_one"])
-    return co.groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).cast("bigint").alias("inter"))
+    """(a, b, n_a, n_b, inter) for pairs (a < b) whose sets intersect."""
+    inter = common_members(pairs, members, "item_id", "user_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("inter"))
+    return with_sizes(inter, members, "item_id").select("a", "b", "n_a", "n_b", "inter")
 
 
 def pair_overlaps(members: DataFrame, pairs: DataFrame) -> DataFrame:
