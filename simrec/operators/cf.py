@@ -9,6 +9,10 @@ both directions, which makes them exactly symmetric.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from .common import common_members, with_sizes
 from .ratings import PAIR, center_ratings
 
 DEFAULT_FALLBACK = 4.0
+_AT_ONCE = 1 << 20  # shared ratings weighed at once
+_MEETINGS = 1 << 24  # pairs of users, at most, that one group can hold
 
 
 def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -26,19 +32,6 @@ def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
 # ---------------------------------------------------------------- user-based
 
 
-def user_target_raters(train_centered: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each target (u, i) of a user with training ratings, each other rater v of i.
-
-    Returns (user_id, item_id, other_user_id, d_vi).
-    """
-    known_users = train_centered.select("user_id").distinct()
-    t = targets.select(*PAIR).distinct().join(known_users, "user_id", "left_semi")
-    raters = train_centered.select(
-        F.col("item_id"), F.col("user_id").alias("other_user_id"), F.col("centered").alias("d_vi")
-    )
-    return t.join(raters, "item_id").where(F.col("user_id") != F.col("other_user_id"))
-
-
 def user_pair_weights(train_centered: DataFrame, pairs: DataFrame) -> DataFrame:
     """Mean-centred Pearson weights for unordered user pairs (a < b).
 
@@ -62,6 +55,47 @@ def user_pair_weights(train_centered: DataFrame, pairs: DataFrame) -> DataFrame:
     return sums.select("a", "b", F.col("co_rated").cast("bigint"), weight.alias("weight"))
 
 
+def _weigh_raters(own: pa.Table, raters: pa.Table) -> Iterator[dict]:
+    """Weights between the users who have one item as their target and a part of the item's raters.
+
+    ``own`` holds the users' other ratings and ``raters`` those of the item's raters.
+    Each result covers some of the users and all raters who share an item with them.
+    """
+    item = raters["other_item_id"].to_numpy()
+    order = np.argsort(item, kind="stable")
+    item = item[order]
+    rater_ids, rater = np.unique(raters["other_user_id"].to_numpy(), return_inverse=True)
+    scaled_v = raters["scaled_v"].to_numpy()
+    deviation = np.zeros(len(rater_ids))
+    deviation[rater] = raters["d_vi"].to_numpy()
+    own = own.sort_by("user_id")
+    user_ids, begin = np.unique(own["user_id"].to_numpy(), return_index=True)
+    other, scaled_u = own["other_item_id"].to_numpy(), own["scaled_u"].to_numpy()
+    low = np.searchsorted(item, other)
+    count = np.searchsorted(item, other, side="right") - low
+    ends = np.append(begin[1:], len(other))
+    total = np.append(0, np.cumsum(count))[ends]  # shared ratings up to each user
+    first = 0
+    while first < len(user_ids):
+        done = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, done + _AT_ONCE, side="right")))
+        rows = np.arange(begin[first], ends[last - 1])
+        n = count[rows]
+        x = np.repeat(rows, n)
+        y = order[np.repeat(low[rows], n) + np.arange(len(x)) - np.repeat(np.cumsum(n) - n, n)]
+        user = np.searchsorted(begin, x, side="right") - 1
+        pair, at = np.unique(user * len(rater_ids) + rater[y], return_inverse=True)
+        u, v = pair // max(1, len(rater_ids)), pair % max(1, len(rater_ids))
+        a, b = scaled_u[x], scaled_v[y]
+        sab, saa, sbb = (np.bincount(at, values, len(pair)) for values in (a * b, a * a, b * b))
+        length = np.sqrt(saa) * np.sqrt(sbb)
+        weight = np.where(length > 0, np.clip(sab / np.where(length > 0, length, 1.0), -1.0, 1.0), 0.0)
+        others = user_ids[u] != rater_ids[v]
+        u, v = u[others], v[others]
+        yield {"user_id": user_ids[u], "other_user_id": rater_ids[v], "co_rated": np.bincount(at, minlength=len(pair))[others], "weight": weight[others], "d_vi": deviation[v]}
+        first = last
+
+
 def user_cf(train: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """User-based predictions and the directed weights they used.
 
@@ -69,34 +103,66 @@ def user_cf(train: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]
     that share an item with u; m_u when there is no such rater or the sum of
     |w| is 0.  Targets of users without training ratings give no row.
     Returns ``(predictions, weights)``.
+
+    Only raters who share an item with u are looked at: those that the target and one of
+    u's items have in common.  They meet u in tasks that hold one target item and a part
+    of its raters, so no pair of users is exchanged before it is summed.
     """
     centered = materialize(center_ratings(train))
-    tr = materialize(user_target_raters(centered, targets))
-    pairs = _canonical(tr, "user_id", "other_user_id")
-    w = user_pair_weights(centered, pairs)
-    directed = w.select(
-        F.col("a").alias("user_id"), F.col("b").alias("other_user_id"), "co_rated", "weight"
-    ).unionByName(
-        w.select(F.col("b").alias("user_id"), F.col("a").alias("other_user_id"), "co_rated", "weight")
-    )
-    scored = (
-        tr.join(directed, ["user_id", "other_user_id"])
-        .groupBy(*PAIR)
-        .agg(
-            F.sum(F.col("weight") * F.col("d_vi")).alias("num"),
-            F.sum(F.abs("weight")).alias("den"),
-        )
+    rated = centered.select("user_id", F.col("item_id").alias("other_item_id"), F.col("scaled").alias("scaled_u"))
+    t = targets.select(*PAIR).distinct()
+    own = materialize(t.join(rated, "user_id"))
+    pairs = _canonical(own.where("item_id <> other_item_id"), "item_id", "other_item_id")
+    co = common_members(pairs, centered, "item_id", "user_id", ("centered", "scaled"))
+    ends = [
+        F.struct(F.col(x).alias("item_id"), F.col(y).alias("other_item_id"), F.col(f"centered_{x}").alias("d_vi"), F.col(f"scaled_{y}").alias("scaled_v"))
+        for x, y in ("ab", "ba")
+    ]
+    shared = co.select(F.col("user_id").alias("other_user_id"), F.explode(F.array(*ends)).alias("end")).select("other_user_id", "end.*")
+    # a target that its user has rated in training is itself a shared item
+    seen = own.where("item_id = other_item_id").select("item_id").distinct()
+    itself = centered.join(seen, "item_id", "left_semi").select(
+        F.col("user_id").alias("other_user_id"), "item_id", F.col("item_id").alias("other_item_id"), F.col("centered").alias("d_vi"), F.col("scaled").alias("scaled_v")
     )
+    meetings = own.groupBy("item_id").agg(F.count_distinct("user_id").alias("users")).join(centered.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters")), "item_id")
+    parts = materialize(meetings.select("item_id", F.ceil(F.col("users") * F.col("raters") / _MEETINGS).cast("int").alias("parts")))
+    raters = materialize(shared.unionByName(itself).join(parts, "item_id").withColumn("part", F.pmod(F.xxhash64("other_user_id"), "parts").cast("int")).drop("parts"))
+
+    def met(own: DataFrame, work, schema: str) -> DataFrame:
+        users = own.join(parts, "item_id").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+        tasks = max(own.sparkSession.sparkContext.defaultParallelism, int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 2
+        sides = [side.repartition(tasks, "item_id", "part").groupBy("item_id", "part") for side in (users, raters)]
+        return sides[0].cogroup(sides[1]).applyInArrow(work, schema)
+
+    def sums(key: tuple, own: pa.Table, raters: pa.Table) -> pa.Table:
+        found = {"user_id": [], "num": [], "den": []}
+        for w in _weigh_raters(own, raters) if len(own) and len(raters) else ():
+            users, at = np.unique(w["user_id"], return_inverse=True)
+            found["user_id"].append(users)
+            found["num"].append(np.bincount(at, w["weight"] * w["d_vi"], len(users)))
+            found["den"].append(np.bincount(at, np.abs(w["weight"]), len(users)))
+        columns = [np.concatenate([np.zeros(0, kind), *found[name]]).astype(kind) for name, kind in (("user_id", "int64"), ("num", "float64"), ("den", "float64"))]
+        return pa.table([columns[0], np.full(len(columns[0]), key[0].as_py()), *columns[1:]], ["user_id", "item_id", "num", "den"])
+
+    def weights(own: pa.Table, raters: pa.Table) -> pa.Table:
+        schema = pa.schema([("user_id", pa.int64()), ("other_user_id", pa.int64()), ("co_rated", pa.int64()), ("weight", pa.float64())])
+        found = _weigh_raters(own, raters) if len(own) and len(raters) else ()
+        return pa.concat_tables([schema.empty_table(), *(pa.table({name: w[name] for name in schema.names}, schema) for w in found)])
+
+    scored = met(own, sums, "user_id bigint, item_id bigint, num double, den double").groupBy(*PAIR).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
     means = centered.select("user_id", "mean_rating").distinct()
-    t = targets.select(*PAIR).distinct().join(means, "user_id")
-    pred = t.join(scored, PAIR, "left").select(
+    pred = t.join(means, "user_id").join(scored, PAIR, "left").select(
         *PAIR,
         F.when(F.col("den") > 0, F.col("mean_rating") + F.col("num") / F.col("den"))
         .otherwise(F.col("mean_rating"))
         .alias("prediction"),
     )
-    needed = tr.select("user_id", "other_user_id").distinct()
-    return pred, directed.join(needed, ["user_id", "other_user_id"], "left_semi")
+    # a pair of users can only come twice where the first one has several targets
+    several = materialize(t.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("user_id"))
+    directed = "user_id bigint, other_user_id bigint, co_rated bigint, weight double"
+    once = met(own.join(several, "user_id", "left_anti"), weights, directed)
+    again = met(own.join(several, "user_id", "left_semi"), weights, directed).dropDuplicates(["user_id", "other_user_id"])
+    return pred, once.unionByName(again)
 
 
 # ---------------------------------------------------------------- item-based
