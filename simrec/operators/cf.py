@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
-from .common import common_members, with_sizes
+from .common import common_members, members_beside, with_sizes
 from .ratings import PAIR, center_ratings
 
 DEFAULT_FALLBACK = 4.0
@@ -58,16 +58,19 @@ def user_pair_weights(train_centered: DataFrame, pairs: DataFrame) -> DataFrame:
 def _weigh_raters(own: pa.Table, raters: pa.Table) -> Iterator[dict]:
     """Weights between the users who have one item as their target and a part of the item's raters.
 
-    ``own`` holds the users' other ratings and ``raters`` those of the item's raters.
+    ``own`` holds the users' other ratings and ``raters`` lists those of the item's raters.
     Each result covers some of the users and all raters who share an item with them.
     """
-    item = raters["other_item_id"].to_numpy()
+    raters = raters.combine_chunks()
+    others = raters["others"].combine_chunks()
+    item = others.flatten().to_numpy()
     order = np.argsort(item, kind="stable")
     item = item[order]
-    rater_ids, rater = np.unique(raters["other_user_id"].to_numpy(), return_inverse=True)
-    scaled_v = raters["scaled_v"].to_numpy()
+    rater_ids, row = np.unique(raters["member"].to_numpy(), return_inverse=True)
+    scaled_v = raters["other_values"].combine_chunks().flatten().to_numpy()
     deviation = np.zeros(len(rater_ids))
-    deviation[rater] = raters["d_vi"].to_numpy()
+    deviation[row] = raters["value"].to_numpy()
+    rater = np.repeat(row, np.diff(others.offsets.to_numpy()))
     own = own.sort_by("user_id")
     user_ids, begin = np.unique(own["user_id"].to_numpy(), return_index=True)
     other, scaled_u = own["other_item_id"].to_numpy(), own["scaled_u"].to_numpy()
@@ -112,24 +115,18 @@ def user_cf(train: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]
     rated = centered.select("user_id", F.col("item_id").alias("other_item_id"), F.col("scaled").alias("scaled_u"))
     t = targets.select(*PAIR).distinct()
     own = materialize(t.join(rated, "user_id"))
-    pairs = _canonical(own.where("item_id <> other_item_id"), "item_id", "other_item_id")
-    co = common_members(pairs, centered, "item_id", "user_id", ("centered", "scaled"))
-    ends = [
-        F.struct(F.col(x).alias("item_id"), F.col(y).alias("other_item_id"), F.col(f"centered_{x}").alias("d_vi"), F.col(f"scaled_{y}").alias("scaled_v"))
-        for x, y in ("ab", "ba")
-    ]
-    shared = co.select(F.col("user_id").alias("other_user_id"), F.explode(F.array(*ends)).alias("end")).select("other_user_id", "end.*")
-    # a target that its user has rated in training is itself a shared item
-    seen = own.where("item_id = other_item_id").select("item_id").distinct()
-    itself = centered.join(seen, "item_id", "left_semi").select(
-        F.col("user_id").alias("other_user_id"), "item_id", F.col("item_id").alias("other_item_id"), F.col("centered").alias("d_vi"), F.col("scaled").alias("scaled_v")
-    )
+    pairs = own.select(F.col("item_id").alias("key"), F.col("other_item_id").alias("other")).dropna().distinct()
+    rows = centered.where("item_id IS NOT NULL").select(F.col("item_id").alias("key"), F.col("user_id").alias("member"), F.col("centered").alias("value"), F.col("scaled").alias("other_value"))
+    shared = members_beside(pairs, rows).withColumnRenamed("key", "item_id")
     meetings = own.groupBy("item_id").agg(F.count_distinct("user_id").alias("users")).join(centered.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters")), "item_id")
     parts = materialize(meetings.select("item_id", F.ceil(F.col("users") * F.col("raters") / _MEETINGS).cast("int").alias("parts")))
-    raters = materialize(shared.unionByName(itself).join(parts, "item_id").withColumn("part", F.pmod(F.xxhash64("other_user_id"), "parts").cast("int")).drop("parts"))
 
-    def met(own: DataFrame, work, schema: str) -> DataFrame:
+    split = materialize(parts.where("parts > 1"))  # so few that the listed raters need no exchange to find them
+
+    def met(own: DataFrame, shared: DataFrame, work, schema: str) -> DataFrame:
         users = own.join(parts, "item_id").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+        part = F.pmod(F.xxhash64("member"), F.coalesce("parts", F.lit(1))).cast("int")
+        raters = shared.join(F.broadcast(split), "item_id", "left").withColumn("part", part).drop("parts")
         tasks = max(own.sparkSession.sparkContext.defaultParallelism, int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 2
         sides = [side.repartition(tasks, "item_id", "part").groupBy("item_id", "part") for side in (users, raters)]
         return sides[0].cogroup(sides[1]).applyInArrow(work, schema)
@@ -149,7 +146,7 @@ def user_cf(train: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]
         found = _weigh_raters(own, raters) if len(own) and len(raters) else ()
         return pa.concat_tables([schema.empty_table(), *(pa.table({name: w[name] for name in schema.names}, schema) for w in found)])
 
-    scored = met(own, sums, "user_id bigint, item_id bigint, num double, den double").groupBy(*PAIR).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
+    scored = met(own, shared, sums, "user_id bigint, item_id bigint, num double, den double").groupBy(*PAIR).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
     means = centered.select("user_id", "mean_rating").distinct()
     pred = t.join(means, "user_id").join(scored, PAIR, "left").select(
         *PAIR,
@@ -160,9 +157,10 @@ def user_cf(train: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]
     # a pair of users can only come twice where the first one has several targets
     several = materialize(t.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("user_id"))
     directed = "user_id bigint, other_user_id bigint, co_rated bigint, weight double"
-    once = met(own.join(several, "user_id", "left_anti"), weights, directed)
-    again = met(own.join(several, "user_id", "left_semi"), weights, directed).dropDuplicates(["user_id", "other_user_id"])
-    return pred, once.unionByName(again)
+    once = met(own.join(several, "user_id", "left_anti"), shared, weights, directed)
+    own_of_several = own.join(several, "user_id", "left_semi")
+    again = met(own_of_several, shared.join(own_of_several.select("item_id").distinct(), "item_id", "left_semi"), weights, directed)
+    return pred, once.unionByName(again.dropDuplicates(["user_id", "other_user_id"]))
 
 
 # ---------------------------------------------------------------- item-based

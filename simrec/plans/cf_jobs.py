@@ -138,7 +138,7 @@ ITEM_CF_EVALUATION_SQL = _ITEM_CF_BASE_SQL.rstrip() + _EVALUATION_TAIL
 
 
 def _user_cf(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return C.user_cf(inputs.train(spark, folder), inputs.holdout(spark, folder))
+    return C.user_cf(tables.materialize(inputs.train(spark, folder)), inputs.holdout(spark, folder))
 
 
 def _item_cf(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from simrec.operators import common
 
@@ -33,3 +34,29 @@ def test_members_hand_on_wanted_pairs_only():
     found = pa.Table.from_batches(common._listed_pairs(batch, wanted, []))
     assert found.num_rows == 10_000
     assert set(zip(found["a"].to_pylist(), found["b"].to_pylist(), strict=True)) == {(1, 3)}
+
+
+def test_members_list_their_wanted_other_keys_in_one_row(spark, monkeypatch):
+    monkeypatch.setattr(common, "_AT_ONCE", 50)
+    rng = np.random.default_rng(5)
+    rated = {(int(i), int(u)) for u in range(60) for i in rng.choice(90, 4, replace=False)} | {(i, 999) for i in range(90)}
+    rows = spark.createDataFrame([(i, u, i + u / 1000, -i - u / 1000) for i, u in sorted(rated)], "key long, member long, value double, other_value double")
+    wanted = {(int(a), int(b)) for a, b in rng.integers(0, 90, (300, 2))} | {(4, 4)}
+    got = common.members_beside(spark.createDataFrame(sorted(wanted), "key long, other long"), rows).collect()
+    assert all(r.value == r.key + r.member / 1000 and list(r.other_values) == [-o - r.member / 1000 for o in r.others] for r in got)
+    found = [(r.key, o, r.member) for r in got for o in r.others]
+    assert len(found) == len(set(found))
+    # the filter may let a few others pass
+    expected = {(a, b, u) for a, b in wanted for u in [*range(60), 999] if (a, u) in rated and (b, u) in rated}
+    assert {f for f in found if f[:2] in wanted} == expected
+    assert {u for _, _, u in expected} > {999}
+
+
+def test_listed_keys_share_the_row_of_their_member():
+    # one member with a thousand keys, all wanted beside the first: one row, not a thousand
+    keys = pa.array([[{"key": k, "spot": k, "value": 1.0, "other_value": 2.0} for k in range(1000)]], pa.list_(pa.struct([("key", pa.int64()), ("spot", pa.int64()), ("value", pa.float64()), ("other_value", pa.float64())])))
+    wanted = np.zeros(1 << 17, np.uint8)
+    for k in range(1000):
+        wanted[3 * k >> 3] |= 1 << (3 * k & 7)
+    found = pa.Table.from_batches(common._listed_others(pa.RecordBatch.from_arrays([pa.array([7]), keys], ["member", "keys"]), wanted))
+    assert found.filter(pc.equal(found["key"], 0))["others"].to_pylist() == [list(range(1000))]
