@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
-from .common import common_members, members_beside, with_sizes
+from .common import common_counts, common_members, members_beside, with_sizes
 from .ratings import PAIR, center_ratings
 
 DEFAULT_FALLBACK = 4.0
@@ -226,7 +226,7 @@ def item_pair_weights(train: DataFrame, pairs: DataFrame, gate: float = 0.5, gat
 def set_jaccard(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Jaccard index of the rater sets of item pairs (a, b) in ``rows``."""
     members = materialize(rows.select("item_id", "user_id").distinct())
-    inter = common_members(pairs, members, "item_id", "user_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("inter"))
+    inter = common_counts(pairs, members, "item_id", "user_id", "inter")
     inter = with_sizes(inter, members, "item_id")
     return inter.select(
         "a", "b", (F.col("inter") / (F.col("n_a") + F.col("n_b") - F.col("inter"))).alias("jaccard")

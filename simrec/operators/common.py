@@ -78,6 +78,23 @@ def common_members(pairs: DataFrame, rows: DataFrame, key: str, member: str, val
 
     ``rows`` holds one row per (key, member) with ``values``.
     """
+    pairs, met, looked_up = _meet(pairs, rows, key, member, values)
+    # the filter lets some other pairs pass
+    return met.join(pairs, ["a", "b"], "left_semi").unionByName(looked_up)
+
+
+def common_counts(pairs: DataFrame, rows: DataFrame, key: str, member: str, name: str) -> DataFrame:
+    """(a, b, ``name``): how many members both ends of each of ``pairs`` share, without the pairs that share none.
+
+    Each task adds up its members before anything is exchanged.
+    """
+    pairs, met, looked_up = _meet(pairs, rows, key, member, ())
+    counts = met.unionByName(looked_up).groupBy("a", "b").agg(F.count(F.lit(1)).alias(name))
+    return counts.join(pairs, ["a", "b"], "left_semi")
+
+
+def _meet(pairs: DataFrame, rows: DataFrame, key: str, member: str, values: tuple[str, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored pairs, the common members that the filter lets pass, and those of members with very many keys."""
     spark = rows.sparkSession
     pairs = materialize(pairs.select("a", "b"))
     n_pairs = pairs.count()
@@ -107,8 +124,7 @@ def common_members(pairs: DataFrame, rows: DataFrame, key: str, member: str, val
     a = of_large.select(F.col(key).alias("a"), member, *[F.col(v).alias(f"{v}_a") for v in values])
     b = of_large.select(F.col(key).alias("b"), member, *[F.col(v).alias(f"{v}_b") for v in values])
     looked_up = pairs.join(a, "a").join(b, ["b", member]).select(*met.columns)
-    # the filter lets some other pairs pass
-    return met.join(pairs, ["a", "b"], "left_semi").unionByName(looked_up)
+    return pairs, met, looked_up
 
 
 def _listed_others(batch: pa.RecordBatch, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
-from .common import common_members, with_sizes
+from .common import common_counts, with_sizes
 from .ordering import rank_within
 
 _EPS = 1e-9
@@ -41,7 +41,7 @@ def set_sizes(members: DataFrame) -> DataFrame:
 
 def intersections(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """(a, b, n_a, n_b, inter) for pairs (a < b) whose sets intersect."""
-    inter = common_members(pairs, members, "item_id", "user_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("inter"))
+    inter = common_counts(pairs, members, "item_id", "user_id", "inter")
     return with_sizes(inter, members, "item_id").select("a", "b", "n_a", "n_b", "inter")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,8 @@ def test_equal_to_brute_force_with_a_member_of_all_keys(spark):
     expected = sorted((a, b, u, rated[a, u], rated[b, u]) for a, b in wanted for u in [*range(60), 999] if (a, u) in rated and (b, u) in rated)
     assert sorted(map(tuple, got.select("a", "b", "user_id", "rating_a", "rating_b").collect())) == expected
     assert {r[2] for r in expected} > {999}
+    counts = common.common_counts(pairs, rows, "item_id", "user_id", "n")
+    assert {(r.a, r.b): r.n for r in counts.collect()} == Counter(e[:2] for e in expected)
     sized = common.with_sizes(pairs, rows, "item_id").collect()
     assert all(r.n_a == sum(k[0] == r.a for k in rated) for r in sized)
 
@@ -60,3 +64,17 @@ def test_listed_keys_share_the_row_of_their_member():
         wanted[3 * k >> 3] |= 1 << (3 * k & 7)
     found = pa.Table.from_batches(common._listed_others(pa.RecordBatch.from_arrays([pa.array([7]), keys], ["member", "keys"]), wanted))
     assert found.filter(pc.equal(found["key"], 0))["others"].to_pylist() == [list(range(1000))]
+
+
+def test_counts_are_added_up_before_they_are_exchanged(spark):
+    rows = spark.createDataFrame([(i, u) for u in range(20) for i in range(5)], "item_id long, user_id long")
+    pairs = spark.createDataFrame([(0, 1), (2, 4)], "a long, b long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many pairs
+    try:
+        counts = common.common_counts(pairs, rows, "item_id", "user_id", "n")
+        plan = counts._jdf.queryExecution().sparkPlan().toString()
+        assert plan.index("LeftSemi") < plan.index("partial_count") < plan.index("MapInArrow")
+        assert sorted(map(tuple, counts.collect())) == [(0, 1, 20), (2, 4, 20)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
