@@ -214,6 +214,7 @@ def item_pair_weights(train: DataFrame, pairs: DataFrame, gate: float = 0.5, gat
         pearson.alias("pearson"),
     )
     if gate_rows is not None:
+        stats = materialize(stats)  # they name the pairs for the gate, too
         jac = set_jaccard(gate_rows, stats.select("a", "b"))
         stats = stats.drop("jaccard").join(jac, ["a", "b"], "left").select(
             "a", "b", "co_raters", F.coalesce("jaccard", F.lit(0.0)).alias("jaccard"), "pearson"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import biases as B
 from ..operators import cf as C
 from ..operators import evaluate as E
-from ..operators.ratings import PAIR
+from ..operators.ratings import PAIR, training_split
 from ..sources import sinks, tables
 from . import inputs
 from .rating_jobs import TRAINING_SPLIT_SQL
@@ -207,10 +207,9 @@ def item_based_cf_compat(spark: SparkSession, folder: str) -> DataFrame:
     goes to the target of the last kept neighbour, and the Jaccard gate reads
     every current rating, held-out pairs included.
     """
-    cur = inputs.current(spark, folder)
+    cur = tables.materialize(inputs.current(spark, folder).select(*PAIR, "rating"))
     hold = inputs.holdout(spark, folder)
-    train = inputs.train(spark, folder)
-    return C.item_cf_per_user(train, hold, gate_rows=cur.select(*PAIR))
+    return C.item_cf_per_user(training_split(cur, hold), hold, gate_rows=cur.select(*PAIR))
 
 
 def bias_based_cf(spark: SparkSession, folder: str) -> DataFrame:

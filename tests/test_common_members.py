@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from simrec.operators import common
+from simrec.operators import cf, common
 
 
 def test_equal_to_brute_force_with_a_member_of_all_keys(spark):
@@ -78,3 +78,12 @@ def test_counts_are_added_up_before_they_are_exchanged(spark):
         assert sorted(map(tuple, counts.collect())) == [(0, 1, 20), (2, 4, 20)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pairs_for_another_gate_are_weighed_once(spark):
+    train = spark.createDataFrame([(u, i, float((u * i) % 5 + 1)) for u in range(20) for i in range(5)], "user_id long, item_id long, rating double")
+    pairs = spark.createDataFrame([(0, 1), (2, 4)], "a long, b long")
+    weights = cf.item_pair_weights(train, pairs, gate_rows=train.where("user_id < 10 or item_id < 2"))
+    # only the raters for the gate are still to be listed
+    assert weights._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+    assert {(r.a, r.b, r.co_raters, r.jaccard) for r in weights.collect()} == {(0, 1, 20, 1.0), (2, 4, 20, 1.0)}
