@@ -178,9 +178,11 @@ def _first_deliveries(df: DataFrame, batch_id: int, delivered: str) -> DataFrame
     """
     rows = materialize(df.dropDuplicates(["rating_id", "ingested_at"]))
     low, high = rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-    known = batches.read_batches(df.sparkSession, delivered, _DELIVERED_SCHEMA)
-    known = known.where(F.col("ingested_at").between(F.lit(low), F.lit(high)) & (F.col("first_batch") < batch_id))
-    new = materialize(rows.join(known, ["rating_id", "ingested_at"], "left_anti"))
+    new = rows
+    if batch_id:  # nothing is known before the first batch
+        known = batches.read_batches(df.sparkSession, delivered, _DELIVERED_SCHEMA)
+        known = known.where(F.col("ingested_at").between(F.lit(low), F.lit(high)) & (F.col("first_batch") < batch_id))
+        new = materialize(rows.join(known, ["rating_id", "ingested_at"], "left_anti"))
     ids = new.select("rating_id", "ingested_at", F.lit(batch_id).cast("bigint").alias("first_batch"))
     batches.merge_batch(ids.sortWithinPartitions("ingested_at"), delivered, batch_id, _DELIVERED_SCHEMA, _by_arrival)
     return new
@@ -193,7 +195,7 @@ def _flag_batch(df: DataFrame, batch_id: int, sink: str) -> tuple[DataFrame, int
     """
     spark = df.sparkSession
     marks = os.path.join(sink, "marks")
-    rows = _first_deliveries(df, batch_id, os.path.join(sink, "delivered"))
+    rows = _first_deliveries(df.drop("client"), batch_id, os.path.join(sink, "delivered"))
     before = batches.read_batch(spark, marks, batch_id - 1, _MARK_SCHEMA).first()[0] if batch_id else None
     newest = rows.agg(F.max(F.unix_micros("rated_at"))).first()[0]
     after = max((v for v in (before, newest) if v is not None), default=None)

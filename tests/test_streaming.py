@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from simrec.operators import minhash as M
+from simrec.operators import ordering
 from simrec.operators import ratings as R
 from simrec.operators import sets as S
-from simrec.sources import batches
+from simrec.sources import batches, tables
 from simrec.streaming import rating_streams as RS
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -142,3 +143,23 @@ def test_folded_table_equals_all_changes(spark, folders):
     batches.write_batch(R.current_ratings(batch.where("rating_id % 5 = 3")), folders["sink"], 3)
     cols = ["user_id", "item_id", "rating", "rating_id"]
     assert _rows(RS.read_current_ratings(spark, folders["sink"]), cols) == _rows(R.current_ratings(batch), cols)
+
+
+def test_the_first_batch_is_stored_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(RS, "materialize", lambda df: stored.append(df.columns) or tables.materialize(df))
+    root = tempfile.mkdtemp()
+    # made-up ratings; the last one is a re-delivery
+    rows = [(i, i, 10, 4.0, T0 + dt.timedelta(hours=i), T0 + dt.timedelta(hours=i), "app") for i in (1, 2, 3, 3)]
+    df = spark.createDataFrame(rows, RS.RATING_SCHEMA)
+    for batch, new in ((0, 3), (0, 3), (1, 0)):
+        assert RS._first_deliveries(df, batch, os.path.join(root, "delivered")).count() == new
+    assert len(stored) == 4  # once for the first batch and its replay, twice for the next
+
+
+def test_a_ranked_row_is_stored_with_one_number(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "materialize", lambda df: stored.append(df.columns) or tables.materialize(df))
+    ranked = ordering.global_rank(spark.range(40).select((39 - F.col("id")).alias("id")), ["id"], partitions=4)
+    assert all(r["id"] == r["rank"] for r in ranked.collect())
+    assert stored == [["id", "_pos"]]
