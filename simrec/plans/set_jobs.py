@@ -204,11 +204,12 @@ def known_pair_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def known_pair_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair found by the exact cosine join or declared: tp, fp or fn, with its cosine."""
-    members = _members(spark, folder)
+    members = tables.materialize(_members(spark, folder))
     found = S.similarity_join(members, "cosine", THRESHOLD).select(
         F.col("a").alias("item_a"), F.col("b").alias("item_b")
     )
-    labels = E.pair_labels(found, _known(spark, folder), ["item_a", "item_b"])
+    # stored, as they are read several times and the join behind them is long
+    labels = tables.materialize(E.pair_labels(found, _known(spark, folder), ["item_a", "item_b"]))
     overlaps = S.pair_overlaps(members, labels.select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
     scored = _as_items(S.score_pairs(overlaps, "cosine").select("a", "b", "similarity"))
     return labels.join(scored, ["item_a", "item_b"]).select("item_a", "item_b", "label", "similarity")

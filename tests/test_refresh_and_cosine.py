@@ -7,7 +7,7 @@ import os
 
 from simrec.operators import minhash as M
 from simrec.operators import sets as S
-from simrec.plans import refresh_jobs
+from simrec.plans import refresh_jobs, set_jobs
 from simrec.sources import tables
 
 RATINGS = "rating_id long, user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp, client string"
@@ -63,3 +63,16 @@ def test_cosine_search_keeps_its_recall_among_unrelated_items(spark):
     exact = {(r.a, r.b) for r in S.similarity_join(members, "cosine", 0.5).collect()}
     assert exact == {(2 * p, 2 * p + 1) for p in range(20)}
     assert len(found & exact) >= 0.9 * len(exact) and found <= exact
+
+
+def test_labels_of_declared_pairs_are_stored_before_they_are_scored(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # made-up ratings: videos 1 and 2 have the same raters, video 3 has another one
+    rows = [(10 * item + user, user, item, 4.0, at, at, "app") for item, user in ((1, 1), (1, 2), (2, 1), (2, 2), (3, 3))]
+    spark.createDataFrame(rows, RATINGS).write.parquet(str(tmp_path / "ratings.parquet"))
+    spark.createDataFrame([(3, 1, "made up")], "item_a bigint, item_b bigint, source string").write.parquet(str(tmp_path / "known_pairs.parquet"))
+    stored, materialize = [], tables.materialize
+    monkeypatch.setattr(tables, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    found = {tuple(r) for r in set_jobs.known_pair_diff(spark, str(tmp_path)).collect()}
+    assert found == {(1, 2, "fp", 1.0), (1, 3, "fn", 0.0)}
+    assert stored.count(["item_a", "item_b", "label"]) == 1
